@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import round_half_up_2, split_genres
 from marquee.functions.indexing import asof_next, dense_index, rank_within_groups, top_k_per_group
-from marquee.operators.graph import STANDARD_FEEDBACK, lowest_id_per_name
+from marquee.operators.graph import STANDARD_FEEDBACK
 
 NO_GENRES = "(no genres listed)"
 DEFAULT_IMAGE_BASE = "https://images.example.org/w500"
@@ -180,6 +180,3 @@ def dictionary_names(dictionary: DataFrame) -> DataFrame:
     """``(tag_id, tag)`` of named dictionary entries."""
     return dictionary.filter(F.col("tag").isNotNull()).select("tag_id", "tag")
 
-
-def lowest_ids(dictionary: DataFrame) -> DataFrame:
-    return lowest_id_per_name(dictionary)
