@@ -289,10 +289,12 @@ def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
     return M.movie_effect(bundle.movie_evidence, M.priors_for(bundle.prior_model, features))
 
 
-def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float = 3.5) -> DataFrame:
+def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float = 3.5,
+                  edges: DataFrame | None = None) -> DataFrame:
     """Served predictions for (user, movie) pairs: cold mapping, current tags, clip, user bias.
 
     Movies outside the vocabulary get exactly ``default`` with no bias.
+    ``edges`` overrides the graph's rating edges for the user means.
     """
     effect = serving_effect(bundle, g, g.inp.movies)
     mapping = M.map_cold_users(pairs.select("user_id"), bundle.user_codes.select("user_id"))
@@ -301,7 +303,7 @@ def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float =
     flagged = mapped.join(vocab, "movie_id", "left").withColumn("in_vocabulary", F.coalesce("in_vocabulary", F.lit(False)))
     scored = M.score_pairs(flagged, bundle, effect, user_col="mapped_user_id")
     stars = scored.withColumn("predicted", M.denormalize("score", bundle.mean, bundle.std, 0.5, 5.0))
-    adjusted = M.adjust_user_bias(stars, g.edges)
+    adjusted = M.adjust_user_bias(stars, edges if edges is not None else g.edges)
     return adjusted.select(
         "user_id", "movie_id",
         F.when(F.col("in_vocabulary"), F.col("adjusted")).otherwise(F.lit(default)).alias("prediction"),

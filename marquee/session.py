@@ -64,3 +64,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{base}/checkpoints")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Only stages that run Python functions need it: payload parsing and the
+    numpy scorers. The archive is written once per context into the shared folder.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="marquee-pyfiles-"), "marquee")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="marquee")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
