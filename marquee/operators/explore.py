@@ -172,3 +172,17 @@ def most_rated(edges: DataFrame, movies: DataFrame, k: int = 20) -> DataFrame:
         "movie_id", "title", F.col("total_ratings").cast("long").alias("total_ratings"), "avg_rating",
         F.row_number().over(w).cast("int").alias("rank_by_mean"),
     )
+
+
+def approx_distinct_per_key(df: DataFrame, key: str, col: str, lg_entries: int = 14) -> DataFrame:
+    """Rows per key and an estimate of distinct ``col`` values, from a theta sketch.
+
+    The sketch is exact while a key has fewer distinct values than its
+    nominal size (2^lg_entries) and has a relative standard error near
+    ``1 / sqrt(2^lg_entries)`` above it (0.8% at the default). It merges
+    map-side, so a hot key costs one sketch, not one row per value.
+    """
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_entries)).cast("double").alias("estimated_users"),
+    )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import correlation
 from marquee.operators import explore as X
 from marquee.operators.ratings import current_ratings
 from marquee.sources.tables import RAW_TABLES, Inputs
@@ -74,3 +75,13 @@ def top_tags(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def genre_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` genres held by the most catalogue movies."""
     return X.genre_counts(Inputs(spark, data_dir).movies, k)
+
+
+def approx_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows and an approximate distinct rater count per rated movie."""
+    return X.approx_distinct_per_key(Inputs(spark, data_dir).ratings, "movie_id", "user_id")
+
+
+def tag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of relevance for every pair of tags over the movies scored for both."""
+    return correlation.tag_correlation(Inputs(spark, data_dir).genome_scores)
