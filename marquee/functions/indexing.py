@@ -113,8 +113,12 @@ def asof_next(probes: DataFrame, probe_key: str, targets: DataFrame, target_key:
         t, allowMissingColumns=True
     )
     line = line.withColumn("_b", range_bucket(line, "_k"))
-    fwd = Window.partitionBy("_b").orderBy("_k", "_t").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    line = line.withColumn("_next", F.min(F.when(F.col("_t") == 1, F.col("_k"))).over(fwd))
+    # Walking the line from the top down, the running minimum of target keys
+    # seen so far is the smallest target at or above the current key. A
+    # running frame is linear; a frame reaching to the end would be quadratic.
+    down = Window.partitionBy("_b").orderBy(F.desc("_k"), F.desc("_t")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    line = line.withColumn("_next", F.min(F.when(F.col("_t") == 1, F.col("_k"))).over(down))
     firsts = line.filter(F.col("_t") == 1).groupBy("_b").agg(F.min("_k").alias("_first"))
     # One row per bucket: the first target of any later bucket, for probes that ran off theirs.
     carry = line.select("_b").distinct().join(firsts, "_b", "left").select(

@@ -56,15 +56,25 @@ class Bundle:
     movie_factors: DataFrame   # movie_id, mf
     prior_model: GBTRegressionModel
     rounds: int
+    rank: int
     extra: dict = field(default_factory=dict)
 
 
-def dot(a: str | Column, b: str | Column) -> Column:
-    """Dot product of two numeric arrays; 0 when either is null."""
+def dot(a: str | Column, b: str | Column, width: int) -> Column:
+    """Dot product of two numeric arrays of length ``width``; 0 when either is null.
+
+    Written as a sum of element products rather than ``zip_with``/``aggregate``:
+    lambda functions are evaluated row by row outside generated code, while
+    element access and arithmetic compile into the surrounding stage.
+    """
     x = F.col(a) if isinstance(a, str) else a
     y = F.col(b) if isinstance(b, str) else b
-    prod = F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda acc, v: acc + v)
-    return F.coalesce(prod, F.lit(0.0))
+    if width == 0:
+        return F.lit(0.0)
+    total = x[0] * y[0]
+    for i in range(1, width):
+        total = total + x[i] * y[i]
+    return F.coalesce(total, F.lit(0.0))
 
 
 def _movie_table(examples: DataFrame, user_bias: DataFrame) -> DataFrame:
@@ -196,6 +206,7 @@ def fit_rating_model(
         "movie_factors": mf.join(movie_codes, "code").select("movie_id", "mf"),
         "prior_model": prior_model,
         "rounds": rounds,
+        "rank": rank,
     }
     train_movies.unpersist()
     val_movies.unpersist()
@@ -218,7 +229,7 @@ def score_pairs(pairs: DataFrame, bundle: Bundle, effect: DataFrame | None = Non
         .join(eff, "movie_id", "left")
         .join(bundle.movie_factors, "movie_id", "left")
     )
-    score = F.coalesce("b_user", F.lit(0.0)) + F.coalesce("effect", F.lit(0.0)) + dot("uf", "mf")
+    score = F.coalesce("b_user", F.lit(0.0)) + F.coalesce("effect", F.lit(0.0)) + dot("uf", "mf", bundle.rank)
     return scored.withColumn("score", score).drop("_bu", "_fu", "b_user", "uf", "effect", "mf")
 
 
@@ -385,7 +396,8 @@ def save_bundle(bundle: Bundle, path: str) -> None:
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
     bundle.prior_model.write().save(f"{path}/prior_model")
-    header = {"mean": bundle.mean, "std": bundle.std, "columns": bundle.columns, "rounds": bundle.rounds}
+    header = {"mean": bundle.mean, "std": bundle.std, "columns": bundle.columns, "rounds": bundle.rounds,
+              "rank": bundle.rank}
     spark = bundle.user_codes.sparkSession
     spark.createDataFrame([(json.dumps(header),)], "header string").write.mode("errorifexists").json(f"{path}/header")
 
@@ -401,6 +413,6 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         columns=header["columns"], scaler=t["scaler"], features=t["features"], user_bias=t["user_bias"],
         movie_evidence=t["movie_evidence"], movie_effect=t["movie_effect"], user_factors=t["user_factors"],
         movie_factors=t["movie_factors"], prior_model=GBTRegressionModel.load(f"{path}/prior_model"),
-        rounds=header["rounds"],
+        rounds=header["rounds"], rank=header["rank"],
     )
 

@@ -295,19 +295,35 @@ def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float =
 
     Movies outside the vocabulary get exactly ``default`` with no bias.
     ``edges`` overrides the graph's rating edges for the user means.
+
+    Everything about a user (stand-in, bias, embedding, own mean) is first
+    gathered into one row per distinct user, and everything about a movie
+    into one row per movie, so the pairs meet each side in a single join.
     """
+    edges = edges if edges is not None else g.edges
     effect = serving_effect(bundle, g, g.inp.movies)
-    mapping = M.map_cold_users(pairs.select("user_id"), bundle.user_codes.select("user_id"))
-    mapped = pairs.join(mapping.select("user_id", "mapped_user_id"), "user_id", "left")
-    vocab = bundle.movie_codes.select("movie_id", F.lit(True).alias("in_vocabulary"))
-    flagged = mapped.join(vocab, "movie_id", "left").withColumn("in_vocabulary", F.coalesce("in_vocabulary", F.lit(False)))
-    scored = M.score_pairs(flagged, bundle, effect, user_col="mapped_user_id")
-    stars = scored.withColumn("predicted", M.denormalize("score", bundle.mean, bundle.std, 0.5, 5.0))
-    adjusted = M.adjust_user_bias(stars, edges if edges is not None else g.edges)
-    return adjusted.select(
+    users = pairs.select("user_id").distinct()
+    mapping = M.map_cold_users(users, bundle.user_codes.select("user_id"))
+    per_user = (
+        mapping.join(bundle.user_bias.withColumnRenamed("user_id", "mapped_user_id"), "mapped_user_id", "left")
+        .join(bundle.user_factors.withColumnRenamed("user_id", "mapped_user_id"), "mapped_user_id", "left")
+        .join(M.user_means(edges), "user_id", "left")
+        .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("b_user"), "uf", "_umean")
+    )
+    per_movie = (
+        bundle.movie_codes.select("movie_id", F.lit(True).alias("in_vocabulary"))
+        .join(effect, "movie_id", "left").join(bundle.movie_factors, "movie_id", "left")
+    )
+    joined = pairs.join(per_user, "user_id", "left").join(per_movie, "movie_id", "left")
+    score = F.col("b_user") + F.coalesce("effect", F.lit(0.0)) + M.dot("uf", "mf", bundle.rank)
+    stars = M.denormalize(score, bundle.mean, bundle.std, 0.5, 5.0)
+    adjusted = F.when(F.col("_umean").isNull(), stars).otherwise(
+        F.least(F.greatest(stars + 0.5 * (F.col("_umean") - 3.5), F.lit(0.5)), F.lit(5.0)))
+    known_movie = F.coalesce(F.col("in_vocabulary"), F.lit(False))
+    return joined.select(
         "user_id", "movie_id",
-        F.when(F.col("in_vocabulary"), F.col("adjusted")).otherwise(F.lit(default)).alias("prediction"),
-        "in_vocabulary",
+        F.when(known_movie, adjusted).otherwise(F.lit(default)).alias("prediction"),
+        known_movie.alias("in_vocabulary"),
     )
 
 
