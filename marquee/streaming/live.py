@@ -75,7 +75,10 @@ def run_keyed_stream(
 
     ``prepare`` turns a raw micro-batch into events holding ``key``, ``order``
     and ``cols``; ``empty`` is the state before the first batch. ``once`` runs
-    a single micro-batch (to stop and resume later). Returns the final state.
+    one micro-batch holding everything available now; otherwise the stream
+    runs until its input is used up, in batches of at most ``maxFilesPerTrigger``
+    files. Either way it stops, and a later call with the same ``work_dir``
+    resumes from the checkpoint. Returns the final state.
     """
     state_root = f"{work_dir}/state"
     keep = list(dict.fromkeys([*key, *order, *cols]))
