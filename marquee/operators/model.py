@@ -176,8 +176,8 @@ def fit_rating_model(
     movie_code, features, label)``. Returns the fitted parts and the per-round
     history of the tag prior.
     """
-    user_bias = fit_user_bias(train)
-    evidence = _movie_table(train, user_bias)
+    user_bias = fit_user_bias(train).cache()
+    evidence = _movie_table(train, user_bias).cache()
     train_movies = prior_frame(evidence, features).cache()
     val_movies = prior_frame(_movie_table(val, user_bias), features).cache()
     full = fit_prior(train_movies, max_rounds, seed)

@@ -15,7 +15,7 @@ from marquee.session import run_dir
 from marquee.sources.tables import Inputs
 
 MODEL_SEED = 42
-_TRAINED: dict[tuple[int, str, int], tuple[str, str]] = {}
+_TRAINED: dict[tuple[int, str, int], tuple[M.Bundle, str]] = {}
 
 
 class Features:
@@ -160,11 +160,8 @@ def _train(spark: SparkSession, data_dir: str, limit: int = 1_000_000, seed: int
     return bundle, examples, history
 
 
-def trained_bundle(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> tuple[M.Bundle, DataFrame, DataFrame]:
-    """Train once per session and data folder; later calls reload the saved bundle.
-
-    Returns ``(bundle, examples, history)`` with the examples and history as saved tables.
-    """
+def _trained(spark: SparkSession, data_dir: str, limit: int) -> tuple[M.Bundle, str]:
+    """The bundle trained in this session for a data folder, and the folder it was saved to."""
     key = (id(spark.sparkContext), data_dir, limit)
     if key not in _TRAINED:
         bundle, examples, history = _train(spark, data_dir, limit)
@@ -172,9 +169,17 @@ def trained_bundle(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -
         M.save_bundle(bundle, f"{out}/bundle")
         examples.write.parquet(f"{out}/examples")
         history.write.parquet(f"{out}/history")
-        _TRAINED[key] = (f"{out}/bundle", out)
-    bundle_path, out = _TRAINED[key]
-    return M.load_bundle(spark, bundle_path), spark.read.parquet(f"{out}/examples"), spark.read.parquet(f"{out}/history")
+        _TRAINED[key] = (bundle, out)
+    return _TRAINED[key]
+
+
+def trained_bundle(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> tuple[M.Bundle, DataFrame, DataFrame]:
+    """Train once per session and data folder; later calls reload the saved bundle.
+
+    Returns ``(bundle, examples, history)`` with the examples and history as saved tables.
+    """
+    _, out = _trained(spark, data_dir, limit)
+    return M.load_bundle(spark, f"{out}/bundle"), spark.read.parquet(f"{out}/examples"), spark.read.parquet(f"{out}/history")
 
 
 def _predict_examples(bundle: M.Bundle, examples: DataFrame) -> DataFrame:
@@ -207,17 +212,18 @@ def best_iteration(spark: SparkSession, data_dir: str, patience: int = 3) -> Dat
     return M.best_iteration(history, patience)
 
 
-def save_load_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation pairs scored by the bundle in memory and after a save and reload in a new session."""
-    bundle, examples, _ = _train(spark, data_dir)
-    val = examples.filter(F.col("split") == "validation").select("user_id", "movie_id").cache()
+def save_load_bundle(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> DataFrame:
+    """Validation pairs scored by the fitted bundle in memory and after a save and reload in a new session."""
+    bundle, out_trained = _trained(spark, data_dir, limit)
+    val = spark.read.parquet(f"{out_trained}/examples").filter(F.col("split") == "validation").select("user_id", "movie_id")
     before = M.score_pairs(val, bundle).select("user_id", "movie_id", F.col("score").alias("score_before"))
     out = run_dir(spark, "save_load_bundle")
     M.save_bundle(bundle, f"{out}/bundle")
     val.write.parquet(f"{out}/pairs")
     other = spark.newSession()
     reloaded = M.load_bundle(other, f"{out}/bundle")
-    after = M.score_pairs(other.read.parquet(f"{out}/pairs"), reloaded).select("user_id", "movie_id", F.col("score").alias("score_after"))
+    after = M.score_pairs(other.read.parquet(f"{out}/pairs"), reloaded)
+    after = after.select("user_id", "movie_id", F.col("score").alias("score_after"))
     return before.join(after, ["user_id", "movie_id"])
 
 
