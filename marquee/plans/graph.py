@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.indexing import dense_index
 from marquee.operators import graph as G
 from marquee.operators.ratings import current_ratings, movie_stats, prepare_dataset
-from marquee.session import run_dir
+from marquee.session import ensure_checkpoint_dir, run_dir
 from marquee.sources.store import write_snapshot
 from marquee.sources.tables import Inputs
 
@@ -21,15 +21,22 @@ class Graph:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.inp = Inputs(spark, data_dir)
         self._dictionary: DataFrame | None = None
+        self._edges: DataFrame | None = None
 
     @property
     def edges(self) -> DataFrame:
-        return current_ratings(self.inp.ratings)
+        """Current rating edges, materialised once per job: many branches read them."""
+        if self._edges is None:
+            ensure_checkpoint_dir(self.inp.spark)
+            self._edges = current_ratings(self.inp.ratings).checkpoint(eager=True)
+        return self._edges
 
     @property
     def dictionary(self) -> DataFrame:
+        """The extended tag dictionary (dictionary-sized), materialised once per job."""
         if self._dictionary is None:
-            self._dictionary = G.extend_tag_dictionary(self.inp.tags, self.inp.genome_tags)
+            ensure_checkpoint_dir(self.inp.spark)
+            self._dictionary = G.extend_tag_dictionary(self.inp.tags, self.inp.genome_tags).checkpoint(eager=True)
         return self._dictionary
 
     @property

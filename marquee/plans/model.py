@@ -11,7 +11,7 @@ from marquee.operators import features as FE
 from marquee.operators import model as M
 from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
-from marquee.session import run_dir
+from marquee.session import ensure_checkpoint_dir, run_dir
 from marquee.sources.tables import Inputs
 
 MODEL_SEED = 42
@@ -286,7 +286,16 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
-    """Movie effects recomputed from current catalogue tags with the stored scaling and prior."""
+    """Movie effects recomputed from current catalogue tags with the stored scaling and prior.
+
+    One row per vocabulary movie; materialised once per job since every
+    scored pair reads it.
+    """
+    ensure_checkpoint_dir(g.inp.spark)
+    return _serving_effect(bundle, g, movies).checkpoint(eager=True)
+
+
+def _serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
     raw = current_tag_vectors(g, bundle.columns, movies)
     scaled = FE.apply_scaler(raw, bundle.scaler, bundle.columns)
     vocab_scaled = scaled.join(bundle.movie_codes.select("movie_id"), "movie_id", "left_semi")
