@@ -57,7 +57,7 @@ def _snake(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower()
 
 
-# Column names of the public MovieLens CSV export, mapped onto ours.
+# camelCase column names of the public CSV rating exports, mapped onto ours.
 CSV_RENAMES = {"movieId": "movie_id", "userId": "user_id", "tagId": "tag_id",
                "imdbId": "imdb_id", "tmdbId": "tmdb_id", "timestamp": "ts"}
 
