@@ -140,7 +140,11 @@ def search_catalog(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     )
     by_title = req.filter(has_q).join(K.title_matches(req.filter(has_q).select("query"), movies), "query").select(
         "request_id", "movie_id", F.lit("q").alias("_f"))
-    tagged = g.movie_tags.select("movie_id", "tag_id").join(K.dictionary_names(g.dictionary), "tag_id").select("movie_id", "tag").distinct()
+    tagged = (
+        g.movie_tags.select("movie_id", "tag_id").join(K.dictionary_names(g.dictionary), "tag_id")
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
+        .select("movie_id", "tag").distinct()
+    )
     by_tag = req.filter(has_t).join(tagged, "tag").select("request_id", "movie_id", F.lit("t").alias("_f"))
     genres = movies.select("movie_id", F.explode(split_genres("genres")).alias("genre")).distinct()
     by_genre = req.filter(has_g).join(genres, "genre").select("request_id", "movie_id", F.lit("g").alias("_f"))
