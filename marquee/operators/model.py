@@ -21,7 +21,7 @@ not a join of users with movies.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -57,7 +57,6 @@ class Bundle:
     prior_model: GBTRegressionModel
     rounds: int
     rank: int
-    extra: dict = field(default_factory=dict)
 
 
 def dot(a: str | Column, b: str | Column, width: int) -> Column:

@@ -215,3 +215,19 @@ def test_denormalize_and_user_bias(spark):
     edges = spark.createDataFrame([(1, 7, 4.5)], "user_id bigint, movie_id bigint, rating double")
     got = {r.user_id: (r.predicted, r.adjusted) for r in M.adjust_user_bias(stars, edges).collect()}
     assert got == {1: (4.0, 4.5), 2: (4.0, 4.0), 3: (None, None)}
+
+
+def test_relevance_loads_apply_differently(spark, tmp_path):
+    # Made-up scores: an existing event edge (1, 10), a new edge between known nodes (1, 11),
+    # and a tag unknown to the dictionary (1, 99).
+    scores = spark.createDataFrame([(1, 10, 0.5), (1, 11, 0.6), (1, 99, 0.7)], "movie_id bigint, tag_id bigint, relevance double")
+    path = str(tmp_path / "scores")
+    scores.coalesce(1).write.parquet(path)
+    scores = spark.read.parquet(path)
+    movies = spark.createDataFrame([(1, "M", None)], "movie_id bigint, title string, genres string")
+    dictionary = spark.createDataFrame([(10, "a"), (11, "b")], "tag_id bigint, tag string")
+    events = spark.createDataFrame([(7, 1, "a", 10)], "user_id bigint, movie_id bigint, tag string, tag_id bigint")
+    loaded = G.load_relevance(scores)
+    merged = G.merge_relevance(events, scores, movies, dictionary).filter("applied")
+    updated = G.update_relevance(events, scores).filter("updated")
+    assert (loaded.count(), merged.count(), updated.count()) == (3, 2, 1)
