@@ -57,6 +57,7 @@ class Bundle:
     prior_model: GBTRegressionModel
     rounds: int
     rank: int
+    path: str | None = None    # where the bundle was loaded from, if it was
 
 
 def dot(a: str | Column, b: str | Column, width: int) -> Column:
@@ -412,6 +413,6 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         columns=header["columns"], scaler=t["scaler"], features=t["features"], user_bias=t["user_bias"],
         movie_evidence=t["movie_evidence"], movie_effect=t["movie_effect"], user_factors=t["user_factors"],
         movie_factors=t["movie_factors"], prior_model=GBTRegressionModel.load(f"{path}/prior_model"),
-        rounds=header["rounds"], rank=header["rank"],
+        rounds=header["rounds"], rank=header["rank"], path=path,
     )
 

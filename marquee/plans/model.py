@@ -11,11 +11,12 @@ from marquee.operators import features as FE
 from marquee.operators import model as M
 from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
-from marquee.session import ensure_checkpoint_dir, run_dir
+from marquee.session import run_dir
 from marquee.sources.tables import Inputs
 
 MODEL_SEED = 42
 _TRAINED: dict[tuple[int, str, int], tuple[M.Bundle, str]] = {}
+_EFFECTS: dict[tuple[int, str, str | None], str] = {}
 
 
 class Features:
@@ -291,8 +292,16 @@ def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
     One row per vocabulary movie; materialised once per job since every
     scored pair reads it.
     """
-    ensure_checkpoint_dir(g.inp.spark)
-    return _serving_effect(bundle, g, movies).checkpoint(eager=True)
+    spark = g.inp.spark
+    key = (id(spark.sparkContext), g.inp.base, bundle.path)
+    if bundle.path is not None and key in _EFFECTS:
+        return spark.read.parquet(_EFFECTS[key])
+    out = f"{run_dir(spark, 'serving_effect')}/effect"
+    _serving_effect(bundle, g, movies).write.parquet(out)
+    if bundle.path is not None:
+        # A stored bundle and the same catalogue give the same effects: reuse them in this session.
+        _EFFECTS[key] = out
+    return spark.read.parquet(out)
 
 
 def _serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
