@@ -15,8 +15,8 @@ from marquee.session import run_dir
 from marquee.sources.tables import Inputs
 
 MODEL_SEED = 42
-_TRAINED: dict[tuple[int, str, int], tuple[M.Bundle, str]] = {}
-_EFFECTS: dict[tuple[int, str, str | None], str] = {}
+_TRAINED: dict[tuple[str, str, int], tuple[M.Bundle, str]] = {}
+_EFFECTS: dict[tuple[str, str, str | None], str] = {}
 
 
 class Features:
@@ -163,7 +163,7 @@ def _train(spark: SparkSession, data_dir: str, limit: int = 1_000_000, seed: int
 
 def _trained(spark: SparkSession, data_dir: str, limit: int) -> tuple[M.Bundle, str]:
     """The bundle trained in this session for a data folder, and the folder it was saved to."""
-    key = (id(spark.sparkContext), data_dir, limit)
+    key = (spark.sparkContext.applicationId, data_dir, limit)
     if key not in _TRAINED:
         bundle, examples, history = _train(spark, data_dir, limit)
         out = run_dir(spark, "trained_bundle")
@@ -293,7 +293,7 @@ def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
     scored pair reads it.
     """
     spark = g.inp.spark
-    key = (id(spark.sparkContext), g.inp.base, bundle.path)
+    key = (spark.sparkContext.applicationId, g.inp.base, bundle.path)
     if bundle.path is not None and key in _EFFECTS:
         return spark.read.parquet(_EFFECTS[key])
     out = f"{run_dir(spark, 'serving_effect')}/effect"

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_WORK_DIRS: dict[int, str] = {}
+_LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "marquee") -> SparkSession:
@@ -40,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _LOCAL_WORK_DIRS:
         return _LOCAL_WORK_DIRS[key]
     if not sc.master.startswith("local"):
@@ -66,7 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{base}/checkpoints")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -76,7 +76,7 @@ def ship_package(spark: SparkSession) -> None:
     numpy scorers. The archive is written once per context into the shared folder.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     import shutil
 
@@ -84,4 +84,4 @@ def ship_package(spark: SparkSession) -> None:
     target = os.path.join(tempfile.mkdtemp(prefix="marquee-pyfiles-"), "marquee")
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="marquee")
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
