@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, sharding
-from marquee.llm.words import read_documents
+from marquee.llm import bpe, mixing, sharding, simhash, toxicity
+from marquee.llm.words import id_hash_mod, read_documents
 
 SHARDS = 24
+TOXIC = 0.7
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,38 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to source weights 3, 1, 2 over one and a half times their words."""
     return mixing.mix_sources(read_documents(spark, data_dir))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a lexicon learned on two of three folds of the labels."""
+    docs = read_documents(spark, data_dir)
+    held_out = id_hash_mod("doc_id", 3) == 1
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(labelled_documents(spark, docs, data_dir)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Texts with their toxicity label, without the fold that is held out."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    learned = labels.where((id_hash_mod("doc_id", 3) != 1) & F.col("toxic").isNotNull())
+    return docs.select("doc_id", "text").join(learned, "doc_id").select("text", "toxic")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents, decode the ids again, and give digests of both."""
+    ranks = bpe.default_ranks()
+    both = bpe.decode_ids(bpe.encode_texts(read_documents(spark, data_dir), ranks), ranks)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by fingerprints of three-word shingles within three bits."""
+    found = simhash.near_duplicates(read_documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

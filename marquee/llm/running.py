@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def with_running_total(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +47,11 @@ def as_bytes(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Data
 
 
 def slices(batch: pa.RecordBatch, column: str = "data") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds a few megabytes of text, or one long text."""
-    lengths = pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+    """Cut a batch so that each piece holds a few megabytes of text or lists, or one long row."""
+    sized = batch.column(column)
+    lengths = pc.list_value_length(sized) if pa.types.is_list(sized.type) else pc.binary_length(sized)
     start = held = 0
-    for i, n in enumerate(lengths):
+    for i, n in enumerate(lengths.fill_null(0).to_numpy(zero_copy_only=False)):
         if held and held + n > SLICE_BYTES:
             yield batch.slice(start, i - start)
             start, held = i, 0
@@ -59,11 +61,15 @@ def slices(batch: pa.RecordBatch, column: str = "data") -> Iterator[pa.RecordBat
 
 
 def map_batches(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict[str, object]]], schema: str
+    df: DataFrame,
+    make: Callable[[], Callable[[pa.RecordBatch], dict[str, object]]],
+    schema: str,
+    sized_by: str = "data",
 ) -> DataFrame:
     """Run a function over slices of Arrow batches, once prepared for each task.
 
     ``make()`` runs in the task and returns a function from a batch to columns.
+    ``sized_by`` names the text or list column that makes up most of a row.
     """
     ship_package(df.sparkSession)
     arrow = arrow_schema(schema)
@@ -71,7 +77,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, sized_by):
                 out = work(piece)
                 yield pa.RecordBatch.from_arrays(
                     [a if isinstance(a := out[f.name], pa.Array) else pa.array(a, f.type) for f in arrow], schema=arrow
