@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, mixing, sharding, simhash, toxicity
+from marquee.llm import bpe, mixing, phrases, quality, repeats, sharding, simhash, toxicity
 from marquee.llm.words import id_hash_mod, read_documents
 
 SHARDS = 24
@@ -56,3 +56,23 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by fingerprints of three-word shingles within three bits."""
     found = simhash.near_duplicates(read_documents(spark, data_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all documents with the character and word histograms of their language."""
+    docs = read_documents(spark, data_dir)
+    judged = quality.measure_quality(docs, quality.language_references(docs))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance",
+    )
+
+
+def find_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that all documents share with an earlier one."""
+    return repeats.find_repeats(read_documents(spark, data_dir))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, held against a half-replaced text and the next document."""
+    return phrases.compare_with_edits(read_documents(spark, data_dir))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,14 +80,78 @@ def map_batches(
         work = make()
         for batch in batches:
             for piece in slices(batch, sized_by):
-                out = work(piece)
-                yield pa.RecordBatch.from_arrays(
-                    [a if isinstance(a := out[f.name], pa.Array) else pa.array(a, f.type) for f in arrow], schema=arrow
-                )
+                yield as_batch(work(piece), arrow)
 
     return df.mapInArrow(run, schema)
 
 
+class WordHashes(dict):
+    """Words to 64-bit hashes that are the same in every process; the words met first are remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(self) < 500_000:
+            self[word] = value
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every window of ``width`` neighbouring 64-bit values, in as many passes as ``width`` has bits."""
+    n = len(values) - width + 1
+    if n < 1:
+        return np.empty(0, dtype=np.uint64)
+    out, done, part, size = np.zeros(n, dtype=np.uint64), 0, values, 1
+    while True:
+        if width & size:
+            out = mixed(out) + part[done : done + n]
+            done += size
+        if 2 * size > width:
+            return mixed(out)
+        part = mixed(part[:-size]) + part[size:]
+        size *= 2
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
+class Tally:
+    """Counts that a task gathers: ``add`` takes a batch, ``rows`` gives columns, the length bounds memory."""
+
+    def add(self, batch: pa.RecordBatch) -> None: ...
+
+    def rows(self) -> dict[str, object]: ...
+
+    def __len__(self) -> int: ...
+
+
+def gather(df: DataFrame, make: Callable[[], Tally], schema: str, most: int = 1_000_000) -> DataFrame:
+    """Let each task gather a tally over its rows; one that holds ``most`` entries is handed on and begun anew."""
+    ship_package(df.sparkSession)
+    arrow = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = make()
+        for batch in batches:
+            for piece in slices(batch):
+                tally.add(piece)
+                if len(tally) >= most:
+                    yield as_batch(tally.rows(), arrow)
+                    tally = make()
+        yield as_batch(tally.rows(), arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def as_batch(columns: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [a if isinstance(a := columns[f.name], pa.Array) else pa.array(a, f.type) for f in schema]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
