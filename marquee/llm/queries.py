@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, mixing, phrases, quality, repeats, sharding, simhash, toxicity
+from marquee.llm import bpe, language_model, mixing, phrases, quality, repeats, sharding, simhash, toxicity
 from marquee.llm.words import id_hash_mod, read_documents
 
 SHARDS = 24
@@ -76,3 +76,14 @@ def find_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, held against a half-replaced text and the next document."""
     return phrases.compare_with_edits(read_documents(spark, data_dir))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a class model learned on nine of ten folds."""
+    docs = read_documents(spark, data_dir)
+    held_out = id_hash_mod("doc_id", 10) == 0
+    model = language_model.fit_class_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )
