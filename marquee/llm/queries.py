@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, language_model, mixing, phrases, quality, repeats, sharding, simhash, toxicity
+from marquee.llm import bpe, language_model, mixing, pages, phrases, quality, repeats, sharding, simhash, toxicity
 from marquee.llm.words import id_hash_mod, read_documents
 
 SHARDS = 24
@@ -87,3 +87,10 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
     )
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
+    found = pages.extract_text(raw, "page_id", "html", "url")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
