@@ -88,8 +88,11 @@ class _LanguageCounts(Tally):
 
     def add(self, batch: pa.RecordBatch) -> None:
         for lang, data in zip(batch.column("id").to_pylist(), batch.column("data").to_pylist()):
+            words = data.lower().split()
+            if len(words) < MIN_WORDS or 100 * repeated_words(words) > MAX_REPEATED * len(words):
+                continue  # a single repetitive text could outweigh all others
             self.chars[lang] = self.chars.get(lang, 0) + char_classes(byte_counts(data))
-            self.words.setdefault(lang, Counter()).update(data.lower().split())
+            self.words.setdefault(lang, Counter()).update(words)
 
     def __len__(self) -> int:
         return sum(map(len, self.words.values()))
@@ -104,7 +107,10 @@ class _LanguageCounts(Tally):
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """Histograms of every language over all documents that name it; of the largest, if there are very many."""
+    """Histograms of every language over all documents that name it and pass the base rules.
+
+    If there are very many languages, only the largest get a reference.
+    """
     rows = as_bytes(docs.where(F.col(lang_col).isNotNull()), lang_col, text_col)
     counts = gather(rows, _LanguageCounts, "lang string, word binary, part int, n bigint")
     totals = stored(counts.groupBy("lang", "word", "part").agg(F.sum("n").alias("n")), "quality")

@@ -14,15 +14,18 @@ labelled documents, about ``MAX_LABELLED`` of them at most.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import as_bytes, map_batches, stored
+from marquee.session import ship_package
 
 #: Labelled documents that the lexicon is learned from; beyond them, a share of that size.
 MAX_LABELLED = 20_000
@@ -108,26 +111,29 @@ def features(words: list[str], automaton: ahocorasick.Automaton | None) -> tuple
     return float(np.log1p(found)), float(np.log1p(100 * found / (len(words) + 20)))
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every text: id and ``score`` from 0 to 1, higher for likelier toxic.
-
-    A null text scores as an empty one, which has the score of a text without any
-    entry. Rows are scored one by one, so repeated ids or texts change nothing.
-    """
-    id_type = docs.schema[id_col].dataType.simpleString()
+def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
+    """The score of a text from 0 to 1, higher for likelier toxic; a null text scores as an empty one."""
 
-    def make():
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
+        for texts in batches:
+            found = [features(fold(x or ""), automaton) for x in texts]
+            yield pd.Series(lexicon.score(np.array(found).reshape(-1, 2)))
 
-        def work(batch: pa.RecordBatch) -> dict[str, object]:
-            found = [features(fold(x.decode("utf-8", "replace")), automaton) for x in batch.column("data").to_pylist()]
-            return {"id": batch.column("id"), "score": lexicon.score(np.array(found).reshape(-1, 2))}
+    return score(text)
 
-        return work
 
-    return map_batches(as_bytes(docs, id_col, text_col), make, f"id {id_type}, score double").withColumnRenamed(
-        "id", id_col
-    )
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """id and ``score`` of every whole text. Rows are scored one by one, so repeated ids or texts change nothing."""
+    ship_package(docs.sparkSession)
+    return docs.select(id_col, toxicity_score(F.col(text_col), lexicon).alias("score"))
+
+
+def keep_clean(docs: DataFrame, lexicon: Lexicon, limit: float, text_col: str = "text") -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    ship_package(docs.sparkSession)
+    return docs.where(toxicity_score(F.col(text_col), lexicon) < limit)
 
 
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Lexicon:
