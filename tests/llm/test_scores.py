@@ -63,7 +63,7 @@ def test_junk_diverges_from_its_language(documents):
     assert all(rows[k]["kept"] for k in range(80))
     assert not rows[80]["kept"] and not rows[80]["base_failed"] and not rows[81]["kept"]
     assert rows[81]["n_symbols"] == 450 and rows[82]["n_dup_lines"] == 1
-    assert rows[88]["word_chars"] == sum(map(len, ODD[5].split())) and rows[89]["n_repeat_words"] == 30_000 and rows[89]["base_failed"]
+    assert rows[88]["word_chars"] == sum(len(w.decode()) for w in ODD[5].encode().split()) and rows[89]["n_repeat_words"] == 30_000 and rows[89]["base_failed"]
     assert quality.measure_quality(documents([]), quality.language_references(documents([]))).count() == 0
 
 
