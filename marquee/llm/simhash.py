@@ -27,8 +27,9 @@ from marquee.llm.words import as_bytes, map_batches, stored
 
 #: Bound of the sample on which the upper part of the tree is fitted.
 SAMPLE = 16_384
-#: Fingerprints that a shard should hold, and that are compared each with each.
-SHARD, LEAF = 20_000, 384
+#: Fingerprints that a shard should hold, and that are compared each with each. Every further
+#: cut copies those near its boundary, so shards are as large as a task works off in seconds.
+SHARD, LEAF = 100_000, 384
 
 
 def fingerprint(data: bytes, shingle: int = 3, seed: int = 42) -> int:
@@ -190,3 +191,9 @@ def near_duplicates(
         "fingerprint", F.coalesce("component", "name").alias("component_id")
     )
     return rows.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The document of least id of each group, with all its columns. Ids are unique."""
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_first"))
+    return docs.join(first, F.col(id_col) == F.col("_first"), "left_semi")
