@@ -115,6 +115,16 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
+_kept: list[Encoder] = []
+
+
+def encoder_for(ranks: Mapping[bytes, int]) -> Encoder:
+    """The encoder of this process for ``ranks``, with the pieces that earlier tasks left in it."""
+    if not _kept or _kept[0].ranks is not ranks:
+        _kept[:] = [Encoder(ranks)]
+    return _kept[0]
+
+
 def encode_texts(
     docs: DataFrame, ranks: Mapping[bytes, int], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -127,7 +137,7 @@ def encode_texts(
     shared = _share(docs.sparkSession, ranks)
 
     def make():
-        encoder = Encoder(shared.value)
+        encoder = encoder_for(shared.value)
 
         def work(batch: pa.RecordBatch) -> dict[str, object]:
             packed = [encoder.encode(x.decode("utf-8", "replace")) for x in batch.column("data").to_pylist()]

@@ -19,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ CLASSES = 64
 FREQUENT, ENDINGS = 768, 256
 TYPES = FREQUENT + ENDINGS
 #: Frequent words, at most, whose counts are sent to every task.
-LOOKED_UP = 300_000
+LOOKED_UP = 200_000
 #: Added to the counts of the plain word model that scores are held against.
 ADDED = 0.1
 #: Weight of the share of a class in a transition, in tokens.
@@ -181,8 +182,9 @@ def fit_class_model(texts: DataFrame, text_col: str = "text") -> ClassModel:
     discount = once / (once + 2 * twice) if once and twice else 0.5
     kept = sizes[sizes["words"][::-1].cumsum()[::-1] <= LOOKED_UP]["step"]
     looked_up = counts.where(step >= (int(kept.min()) if len(kept) else 1 << 20)).toPandas()
-    frequent = {bytes(w): int(n) for w, n in zip(looked_up["word"], looked_up["n"])}
-    types = {w: k for k, (w, _) in enumerate(sorted(frequent.items(), key=lambda x: (-x[1], x[0]))[:FREQUENT])}
+    frequent = dict(zip(map(bytes, looked_up["word"]), looked_up["n"].tolist()))
+    del looked_up
+    types = {w: k for k, (w, _) in enumerate(nsmallest(FREQUENT, frequent.items(), key=lambda x: (-x[1], x[0])))}
 
     found = gather(data, lambda: _Pairs(types), "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(TYPES * TYPES)
