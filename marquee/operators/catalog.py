@@ -134,8 +134,12 @@ def title_matches(queries: DataFrame, movies: DataFrame, col: str = "query") ->
 
 
 def feedback_stats(feedback: DataFrame) -> DataFrame:
-    """Counts per movie and feedback type; the four standard types default to 0."""
-    counts = feedback.groupBy("movie_id", "feedback_type").agg(F.count(F.lit(1)).alias("_c"))
+    """Counts per movie and feedback type; the four standard types default to 0.
+
+    An edge without a type has no row of its own; its movie still gets the four.
+    """
+    counts = feedback.where(F.col("feedback_type").isNotNull()).groupBy("movie_id", "feedback_type").agg(
+        F.count(F.lit(1)).alias("_c"))
     standard = F.array(*[F.lit(t) for t in STANDARD_FEEDBACK])
     grid = feedback.select("movie_id").distinct().select("movie_id", F.explode(standard).alias("feedback_type"))
     return grid.join(counts, ["movie_id", "feedback_type"], "full").select(
@@ -143,13 +147,13 @@ def feedback_stats(feedback: DataFrame) -> DataFrame:
     )
 
 
-def feedback_stats_wide(stats: DataFrame) -> DataFrame:
-    """One row per movie with a column per standard type and the rest under ``other``."""
-    wide = stats.groupBy("movie_id").agg(
-        *[F.sum(F.when(F.col("feedback_type") == t, F.col("count")).otherwise(0)).alias(t) for t in STANDARD_FEEDBACK],
-        F.sum(F.when(~F.col("feedback_type").isin(*STANDARD_FEEDBACK), F.col("count")).otherwise(0)).alias("other"),
+def feedback_stats_wide(feedback: DataFrame) -> DataFrame:
+    """One row per movie with a column per standard type; ``other`` has all other edges, those without a type too."""
+    kind = F.coalesce("feedback_type", F.lit(""))
+    return feedback.groupBy("movie_id").agg(
+        *[F.count_if(kind == t).alias(t) for t in STANDARD_FEEDBACK],
+        F.count_if(~kind.isin(*STANDARD_FEEDBACK)).alias("other"),
     )
-    return wide.select("movie_id", *[F.col(c).cast("long") for c in (*STANDARD_FEEDBACK, "other")])
 
 
 def user_interactions(edges: DataFrame, feedback: DataFrame, movies: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import extract_year, split_genres
+from marquee.functions.columns import NO_GENRES, extract_year, split_genres
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -186,3 +186,37 @@ def approx_distinct_per_key(df: DataFrame, key: str, col: str, lg_entries: int =
         F.count(F.lit(1)).alias("rating_rows"),
         F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_entries)).cast("double").alias("estimated_users"),
     )
+
+
+def genre_cooccurrence(movies: DataFrame) -> DataFrame:
+    """Pairs of different genres with the number of movies that have both; the no-genre marker is none."""
+    genres = F.array_sort(F.array_except(split_genres("genres"), F.array(F.lit(NO_GENRES))))
+    each = movies.select(genres.alias("_g")).select("_g", F.explode("_g").alias("genre_a"))
+    pairs = each.select("genre_a", F.explode(F.filter("_g", lambda g: g > F.col("genre_a"))).alias("genre_b"))
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movies"))
+
+
+def rating_trends(ratings: DataFrame) -> DataFrame:
+    """Activity per calendar month from the first to the last rating; months without one are kept.
+
+    Repeated rows count once, re-ratings each in their own month.
+    """
+    counted = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts").distinct()
+    month = F.to_date(F.concat(F.substring("ts", 1, 7), F.lit("-01")))
+    monthly = counted.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("rating").alias("avg_rating"), F.count_distinct("user_id").alias("_u"))
+    span = ratings.where(F.col("rating").isNotNull()).agg(F.min(month).alias("_from"), F.max(month).alias("_to"))
+    months = span.select(F.explode(F.sequence("_from", "_to", F.expr("interval 1 month"))).alias("month"))
+    return months.join(monthly, "month", "left").select(
+        "month", F.coalesce("_n", F.lit(0)).alias("ratings"), "avg_rating", F.coalesce("_u", F.lit(0)).alias("raters")
+    )
+
+
+def recommendation_quality(judged: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean and shares of the current quality scores 1 to 5, for each genre of the judged movies."""
+    genres = movies.select("movie_id", F.explode(F.array_distinct(split_genres("genres"))).alias("genre"))
+    share = lambda low, high: F.avg(F.col("quality").between(low, high).cast("double"))
+    return judged.where(F.col("quality").between(1, 5)).join(genres, "movie_id").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("judgements"), F.avg("quality").alias("avg_quality"),
+        share(1, 2).alias("bad_share"), share(4, 5).alias("good_share"),
+    )

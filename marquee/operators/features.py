@@ -2,19 +2,19 @@
 
 Tag features stay long (``movie, tag, value``) or become one dense array per
 movie; there is never a DataFrame column per tag. The list of tag columns is
-the dictionary's names, a table whose size is checked before it is used as a
-constant.
+the dictionary's names: as many as each movie's array has values.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import u01
 from marquee.functions.indexing import dense_index, top_k_per_group
 
-MAX_TAG_COLUMNS = 100_000  # tag columns are a dictionary-sized constant; refuse anything larger
 SAMPLE_SEED = 42
 SPLIT_SEED = 42
 
@@ -32,10 +32,12 @@ def balanced_sample(edges: DataFrame, movies: DataFrame, limit: int = 1_000_000,
     salted sub-groups, so a blockbuster never gathers all its ratings into
     one task.
     """
-    quota = movies.agg(F.floor(F.lit(limit) / F.count(F.lit(1))).cast("long").alias("_quota"))
-    rows = rated_edges(edges).select("user_id", "movie_id", "rating").crossJoin(F.broadcast(quota))
+    catalogue = movies.count()
+    quota = limit // catalogue if catalogue else 0
     order = [u01(seed, "user_id", "movie_id"), F.col("user_id")]
-    kept = top_k_per_group(rows, ["movie_id"], order, F.col("_quota"), rank="_r", salt_buckets=16)
+    rows = rated_edges(edges).select("user_id", "movie_id", "rating")
+    # As a plain number the quota limits each task's rows while they are ranked, before they are sorted as a whole.
+    kept = top_k_per_group(rows, ["movie_id"], order, quota, rank="_r", salt_buckets=16)
     return kept.select("user_id", "movie_id", "rating")
 
 
@@ -81,12 +83,9 @@ def normalize_ratings(edges: DataFrame) -> DataFrame:
 def tag_columns(movie_tags: DataFrame) -> list[str]:
     """Names with at least one non-null relevance, in byte order: the feature columns.
 
-    Collected to the driver as a bounded constant (a dictionary, not data).
+    Collected to the driver: it is as long as one movie's array.
     """
     names = movie_tags.filter(F.col("relevance").isNotNull()).select("tag").distinct()
-    count = names.count()
-    if count > MAX_TAG_COLUMNS:
-        raise ValueError(f"{count} tag columns exceed the limit of {MAX_TAG_COLUMNS}")
     return sorted((r["tag"] for r in names.collect()), key=lambda s: s.encode("utf-8"))
 
 
@@ -101,15 +100,22 @@ def tag_values(movie_tags: DataFrame) -> DataFrame:
 def tag_vectors(movies: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
     """``(movie_id, raw array<double>)`` laid onto ``columns``; gaps and untagged movies are 0.
 
-    Each movie's values become a map; the array is a ``transform`` over the
-    column list, so no per-tag grid is joined.
+    Names outside ``columns`` drop out before a movie's values are gathered; the
+    others carry their column number, so each value is placed once.
     """
-    cols = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
-    maps = values.groupBy("movie_id").agg(F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("_m"))
-    vec = F.transform(cols, lambda t: F.coalesce(F.element_at(F.col("_m"), t), F.lit(0.0)))
-    return movies.select("movie_id").distinct().join(maps, "movie_id", "left").select(
-        "movie_id", F.when(F.col("_m").isNull(), F.transform(cols, lambda t: F.lit(0.0))).otherwise(vec).alias("raw")
-    )
+    n = len(columns)
+    index = movies.sparkSession.createDataFrame([(t, i) for i, t in enumerate(columns)], "tag string, _at int")
+    placed = values.join(index, "tag").groupBy("movie_id").agg(F.collect_list("_at").alias("_at"), F.collect_list("value").alias("_v"))
+
+    @F.pandas_udf("array<double>")
+    def lay(at: pd.Series, value: pd.Series) -> pd.Series:
+        out = np.zeros((len(at), n))
+        for row, a, v in zip(out, at, value):
+            if a is not None:
+                row[a] = v
+        return pd.Series(list(out))
+
+    return movies.select("movie_id").distinct().join(placed, "movie_id", "left").select("movie_id", lay("_at", "_v").alias("raw"))
 
 
 def long_form(vectors: DataFrame, columns: list[str], array_col: str, value: str) -> DataFrame:

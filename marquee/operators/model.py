@@ -32,10 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.indexing import asof_next
+from marquee.operators.products import best_products
 
 USER_SHRINK = 10.0   # ratings a user needs before their own mean outweighs the global mean
 MOVIE_SHRINK = 10.0  # ratings a movie needs before its own mean outweighs its tag prior
-MAX_TOP_N_MOVIES = 2_000_000  # movie factors are broadcast to score all movies per user block
 
 
 @dataclass
@@ -282,62 +282,27 @@ def evaluate(predictions: DataFrame, pred: str = "prediction", label: str = "rat
 
 
 def top_n_for_users(users: DataFrame, bundle: Bundle, n: int = 5, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
-    """Each vocabulary user's ``n`` best movies over the whole movie vocabulary.
+    """Each vocabulary user's ``n`` best movies over the whole movie vocabulary, ties to the lower movie id.
 
-    Users keep their partitions; every task multiplies its block of user
-    embeddings with the movie embedding matrix (broadcast, size checked) and
-    keeps the ``n`` best per user with numpy, so no user x movie rows are
-    ever materialised or shuffled. Ties go to the lower movie id.
+    Bias and effect become two more dimensions of the embeddings, so a score is one
+    dot product.
     """
-    spark = users.sparkSession
+    zeros = F.array_repeat(F.lit(0.0), bundle.rank)
     movies = (
         bundle.movie_codes.select("movie_id")
         .join(bundle.movie_effect, "movie_id", "left").join(bundle.movie_factors, "movie_id", "left")
+        .select(F.col("movie_id").alias("id"), F.concat(
+            F.coalesce(F.col("mf").cast("array<double>"), zeros), F.array(F.lit(1.0), F.coalesce("effect", F.lit(0.0)))).alias("vector"))
     )
-    count = movies.count()
-    if count > MAX_TOP_N_MOVIES:
-        raise ValueError(f"{count} vocabulary movies exceed the broadcast limit of {MAX_TOP_N_MOVIES}")
-    rows = movies.orderBy("movie_id").collect()
-    rank = len(next((r["mf"] for r in rows if r["mf"] is not None), []) or [])
-    ids = np.array([r["movie_id"] for r in rows], dtype=np.int64)
-    eff = np.array([r["effect"] or 0.0 for r in rows], dtype=np.float64)
-    mat = np.array([r["mf"] if r["mf"] is not None else [0.0] * rank for r in rows], dtype=np.float64).reshape(len(rows), rank)
-    shared = spark.sparkContext.broadcast((ids, eff, mat, float(bundle.mean), float(bundle.std), lo, hi, n))
-
-    vocab_users = users.select("user_id").distinct().join(bundle.user_codes.select("user_id"), "user_id")
-    prepared = (
-        vocab_users.join(bundle.user_bias, "user_id", "left").join(bundle.user_factors, "user_id", "left")
-        .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("b_user"), "uf")
+    known = (
+        users.select("user_id").distinct().join(bundle.user_codes.select("user_id"), "user_id")
+        .join(bundle.user_bias, "user_id", "left").join(bundle.user_factors, "user_id", "left")
+        .select(F.col("user_id").alias("id"), F.concat(
+            F.coalesce(F.col("uf").cast("array<double>"), zeros), F.array(F.coalesce("b_user", F.lit(0.0)), F.lit(1.0))).alias("vector"))
     )
-
-    def best(batches):
-        ids_, eff_, mat_, mean, std, lo_, hi_, k = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            uf = np.array([u if u is not None else np.zeros(mat_.shape[1]) for u in pdf["uf"]], dtype=np.float64)
-            uf = uf.reshape(len(pdf), mat_.shape[1])
-            scores = pdf["b_user"].to_numpy()[:, None] + eff_[None, :] + uf @ mat_.T
-            stars = np.clip(scores * std + mean, lo_, hi_)
-            m = stars.shape[1]
-            kk = min(k, m)
-            # Only movies at or above each user's k-th best score can make the list;
-            # a stable sort of those keeps ties in ascending movie id order.
-            kth = np.partition(stars, m - kk, axis=1)[:, m - kk]
-            order = np.empty((len(pdf), kk), dtype=np.int64)
-            for r in range(len(pdf)):
-                cand = np.flatnonzero(stars[r] >= kth[r])
-                order[r] = cand[np.argsort(-stars[r, cand], kind="stable")][:kk]
-            out_u = np.repeat(pdf["user_id"].to_numpy(), kk)
-            yield pd.DataFrame({
-                "user_id": out_u,
-                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(pdf)),
-                "movie_id": ids_[order].ravel(),
-                "predicted_rating": np.take_along_axis(stars, order, axis=1).ravel(),
-            })
-
-    schema = "user_id bigint, rank int, movie_id bigint, predicted_rating double"
-    return prepared.mapInPandas(best, schema)
+    mean, std = float(bundle.mean), float(bundle.std)
+    best = best_products(known, movies, n, lambda scores: np.clip(scores * std + mean, lo, hi))
+    return best.select(F.col("id").alias("user_id"), "rank", F.col("partner").alias("movie_id"), F.col("value").alias("predicted_rating"))
 
 
 # ------------------------------------------------------------------ the network scorer

@@ -44,18 +44,18 @@ def feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_stats_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per movie with a count column per standard feedback type and ``other``."""
-    return K.feedback_stats_wide(K.feedback_stats(Graph(spark, data_dir).feedback))
+    return K.feedback_stats_wide(Graph(spark, data_dir).feedback)
 
 
 def user_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ratings and feedback with titles, newest first."""
     g = Graph(spark, data_dir)
-    return K.user_interactions(g.edges, g.feedback, g.inp.movies)
+    return K.user_interactions(g.current, g.feedback, g.inp.movies)
 
 
 def _decorations(g: Graph, image_base: str = K.DEFAULT_IMAGE_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
     inp = g.inp
-    means = K.movie_means(g.edges)
+    means = K.movie_means(g.current)
     posters = K.enrich_metadata(inp.movies, inp.links, inp.movie_metadata, image_base).select("movie_id", "poster_url")
     tags = K.movie_tag_lists(inp.movies, g.movie_tags, g.dictionary).select("movie_id", "tags")
     return means, posters, tags

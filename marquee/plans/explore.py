@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators import correlation
 from marquee.operators import explore as X
+from marquee.operators import graph as G
 from marquee.operators.ratings import current_ratings
+from marquee.plans.graph import Graph
 from marquee.sources.tables import RAW_TABLES, Inputs
 
 
@@ -85,3 +87,19 @@ def approx_movie_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of relevance for every pair of tags over the movies scored for both."""
     return correlation.tag_correlation(Inputs(spark, data_dir).genome_scores)
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalogue movies each pair of genres shares."""
+    return X.genre_cooccurrence(Inputs(spark, data_dir).movies)
+
+
+def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, their mean and distinct raters for every month of the export."""
+    return X.rating_trends(Inputs(spark, data_dir).ratings)
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users judge their recommendations, per genre."""
+    g = Graph(spark, data_dir)
+    return X.recommendation_quality(G.upsert_rec_feedback(g.inp.interactions, g.users, g.inp.movies), g.inp.movies)

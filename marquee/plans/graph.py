@@ -23,12 +23,17 @@ class Graph:
         self._dictionary: DataFrame | None = None
         self._edges: DataFrame | None = None
 
+    @property
+    def current(self) -> DataFrame:
+        """Current rating edges for a job that reads them once; its columns and filters reach the scan."""
+        return current_ratings(self.inp.ratings)
+
     @property
     def edges(self) -> DataFrame:
-        """Current rating edges, materialised once per job: many branches read them."""
+        """Current rating edges, written once for the jobs that read them in several branches."""
         if self._edges is None:
             ensure_checkpoint_dir(self.inp.spark)
-            self._edges = current_ratings(self.inp.ratings).checkpoint(eager=True)
+            self._edges = self.current.checkpoint(eager=True)
         return self._edges
 
     @property
@@ -218,11 +223,12 @@ def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         inp.movies.unionByName(G.movie_stubs(inp.movies, inp.ratings, tagged, inp.genome_scores)), out, "movies"
     )
     tags = write_snapshot(g.dictionary, out, "tags")
-    rating_edges = write_snapshot(g.edges, out, "rating_edges")
+    rating_edges = write_snapshot(g.current, out, "rating_edges")
     tag_events = write_snapshot(G.load_tag_events(inp.tags, tags), out, "tag_events")
     keep = G.lowest_id_per_name(tags).withColumnRenamed("tag_id", "_keep")
     remap = tags.join(keep, "tag").select("tag_id", "_keep")
-    scored = inp.genome_scores.filter(F.col("relevance").isNotNull()).join(tags.select("tag_id"), "tag_id", "left_semi")
+    # New user tags are numbered after the dictionary; a score with such a number has nothing to do with them.
+    scored = inp.genome_scores.filter(F.col("relevance").isNotNull()).join(inp.genome_tags.select("tag_id"), "tag_id", "left_semi")
     pairs = (
         scored.select("movie_id", "tag_id")
         .join(remap, "tag_id", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import u01
 from marquee.operators import features as FE
 from marquee.operators import model as M
+from marquee.operators.products import best_products
 from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
 from marquee.session import run_dir
@@ -401,3 +402,16 @@ def score_network(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = network_weights(len(f.columns))
     return M.score_network(f.edges.select("user_id", "movie_id"), users, movies, features, weights)
 
+
+
+def similar_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every movie with tag scores, the ``n`` movies whose scaled tag profile is most like its own."""
+    f = Features(spark, data_dir)
+    features, _ = f.scaled()
+    scored = f.movie_tags.where(F.col("relevance").isNotNull()).select("movie_id").distinct()
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x * x))
+    profiles = features.join(scored, "movie_id", "left_semi").withColumn("_l", length).select(
+        F.col("movie_id").alias("id"),
+        F.transform("features", lambda x: F.when(F.col("_l") > 0, x / F.col("_l")).otherwise(0.0)).alias("vector"))
+    best = best_products(profiles, profiles, n, lambda x: np.clip(x, -1.0, 1.0), same=True)
+    return best.select(F.col("id").alias("movie_id"), "rank", F.col("partner").alias("similar_id"), F.col("value").alias("similarity"))

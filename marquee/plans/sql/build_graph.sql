@@ -6,7 +6,7 @@ low AS (SELECT tag, min(tag_id) AS keep FROM dict WHERE tag IS NOT NULL GROUP BY
 remap AS (SELECT d.tag_id, l.keep FROM dict d JOIN low l USING (tag)),
 ev AS (SELECT DISTINCT t.user_id, t.movie_id, t.tag, t.ts, l.keep AS tag_id FROM tags t JOIN low l USING (tag)),
 pairs AS (SELECT DISTINCT s.movie_id, coalesce(r.keep, s.tag_id) AS tag_id FROM genome_scores s LEFT JOIN remap r USING (tag_id)
-          WHERE s.relevance IS NOT NULL AND s.tag_id IN (SELECT tag_id FROM dict)
+          WHERE s.relevance IS NOT NULL AND s.tag_id IN (SELECT tag_id FROM genome_tags)
           UNION SELECT movie_id, tag_id FROM ev),
 stub AS (SELECT DISTINCT movie_id FROM (SELECT movie_id FROM ratings UNION ALL SELECT movie_id FROM tags WHERE tag IS NOT NULL
                                         UNION ALL SELECT movie_id FROM genome_scores)

@@ -4,7 +4,7 @@ fb AS (SELECT user_id, movie_id, feedback_type, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC) AS rn
   FROM interactions WHERE kind = 'feedback' AND user_id IN (SELECT user_id FROM known)
     AND movie_id IN (SELECT movie_id FROM movies)) WHERE rn = 1),
-c AS (SELECT movie_id, feedback_type, count(*) AS n FROM fb GROUP BY ALL),
+c AS (SELECT movie_id, feedback_type, count(*) AS n FROM fb WHERE feedback_type IS NOT NULL GROUP BY ALL),
 grid AS (SELECT DISTINCT movie_id, unnest(['like', 'dislike', 'save_for_later', 'not_interested']) AS feedback_type FROM fb),
 stats AS (SELECT coalesce(c.movie_id, grid.movie_id) AS movie_id, coalesce(c.feedback_type, grid.feedback_type) AS feedback_type,
                  coalesce(n, 0)::BIGINT AS count

@@ -1,18 +1,13 @@
--- One row per movie with feedback: a count per standard type and the rest as other.
+-- One row per movie with feedback: a count per standard type, and all other edges, untyped ones too, as other.
 WITH known AS (SELECT user_id FROM ratings UNION SELECT user_id FROM tags),
 fb AS (SELECT user_id, movie_id, feedback_type, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC) AS rn
   FROM interactions WHERE kind = 'feedback' AND user_id IN (SELECT user_id FROM known)
-    AND movie_id IN (SELECT movie_id FROM movies)) WHERE rn = 1),
-c AS (SELECT movie_id, feedback_type, count(*) AS n FROM fb GROUP BY ALL),
-grid AS (SELECT DISTINCT movie_id, unnest(['like', 'dislike', 'save_for_later', 'not_interested']) AS feedback_type FROM fb),
-stats AS (SELECT coalesce(c.movie_id, grid.movie_id) AS movie_id, coalesce(c.feedback_type, grid.feedback_type) AS feedback_type,
-                 coalesce(n, 0)::BIGINT AS count
-          FROM c FULL JOIN grid ON c.movie_id = grid.movie_id AND c.feedback_type = grid.feedback_type)
+    AND movie_id IN (SELECT movie_id FROM movies)) WHERE rn = 1)
 SELECT movie_id,
-       sum(CASE WHEN feedback_type = 'like' THEN count ELSE 0 END)::BIGINT AS "like",
-       sum(CASE WHEN feedback_type = 'dislike' THEN count ELSE 0 END)::BIGINT AS dislike,
-       sum(CASE WHEN feedback_type = 'save_for_later' THEN count ELSE 0 END)::BIGINT AS save_for_later,
-       sum(CASE WHEN feedback_type = 'not_interested' THEN count ELSE 0 END)::BIGINT AS not_interested,
-       sum(CASE WHEN feedback_type NOT IN ('like', 'dislike', 'save_for_later', 'not_interested') THEN count ELSE 0 END)::BIGINT AS other
-FROM stats GROUP BY movie_id
+       count(*) FILTER (feedback_type = 'like') AS "like",
+       count(*) FILTER (feedback_type = 'dislike') AS dislike,
+       count(*) FILTER (feedback_type = 'save_for_later') AS save_for_later,
+       count(*) FILTER (feedback_type = 'not_interested') AS not_interested,
+       count(*) FILTER (feedback_type IS NULL OR feedback_type NOT IN ('like', 'dislike', 'save_for_later', 'not_interested')) AS other
+FROM fb GROUP BY movie_id

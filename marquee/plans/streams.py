@@ -1,24 +1,35 @@
-"""Streaming jobs over the live feeds of a data folder, each with its own checkpoint."""
+"""Streaming jobs over the live feeds of a data folder, each with its own checkpoint.
+
+A job keeps its checkpoint and state in one folder per feed. Called again, it
+goes on with the files that have landed since, and returns the state so far.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as K
 from marquee.operators import graph as G
 from marquee.operators.ratings import current_ratings
-from marquee.session import run_dir
+from marquee.session import shared_dir
 from marquee.sources.tables import Inputs, table_path
 from marquee.streaming import live as L
 
 
-def stream_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its progress over the feed of ``data_dir``."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stream_interactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The interaction feed, read as a stream, applied to rating, feedback and quality edges."""
     inp = Inputs(spark, data_dir)
     users = G.known_users(inp.ratings, inp.tags)
     return L.stream_interactions(spark, table_path(data_dir, "interactions"), users, inp.movies,
-                                 run_dir(spark, "stream_interactions"))
+                                 state_dir or feed_dir(spark, "stream_interactions", data_dir))
 
 
 def stream_feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +40,10 @@ def stream_feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.feedback_stats(feedback)
 
 
-def stream_rating_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_payloads(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed rating payloads applied to the rating edges of known users and movies."""
     inp = Inputs(spark, data_dir)
     live = L.stream_rating_payloads(spark, table_path(data_dir, "rating_payloads"), G.known_users(inp.ratings),
-                                    inp.movies, run_dir(spark, "stream_rating_payloads"))
+                                    inp.movies,
+                                    state_dir or feed_dir(spark, "stream_rating_payloads", data_dir))
     return G.apply_live_ratings(current_ratings(inp.ratings), live)

@@ -2,16 +2,15 @@
 
 The interaction feed and the rating submissions arrive as files. Each stream
 is read with a declared schema and processed in micro-batches with
-``foreachBatch``: a batch is merged into the keyed state (last event per key
-by a total order such as ``(ts, event_id)``), and the merged state is written
-as a new snapshot folder named by the batch id. Progress is kept in a
-checkpoint folder, so after a stop the stream resumes where it left off; a
-batch replayed after a crash rebuilds its own snapshot from the previous one
-and writes the same rows again. A late event can never replace a newer one,
-because the merge compares the ordering key, not arrival.
-
-The snapshot is the state, so no watermark is needed and state size is the
-number of keys, not the number of events.
+``foreachBatch``: the last event per key of a batch, by a total order such as
+``(ts, event_id)``, is written as a snapshot folder named by the batch id. The
+state is the last event per key over all snapshots, so a late event can never
+replace a newer one. Every ``MERGE_EVERY`` batches one snapshot takes up all
+before it, and readers start from there. Progress is kept in a checkpoint
+folder, so after a stop the stream resumes where it left off; a batch replayed
+after a crash writes its own snapshot again and changes no other.
+
+The snapshots are the state, so no watermark is needed.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from marquee.operators import graph as G
 from marquee.operators import payloads as P
 from marquee.sources.tables import SCHEMAS
 
-SNAPSHOT_PREFIX = "batch="
+SNAPSHOT_PREFIX, MERGED_PREFIX = "batch=", "merged="
+MERGE_EVERY = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,7 +34,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, state_root: str) -> list[int]:
+def committed_batches(spark: SparkSession, state_root: str, prefix: str = SNAPSHOT_PREFIX) -> list[int]:
     """Batch ids whose snapshot finished writing (it holds a ``_SUCCESS`` marker)."""
     fs, root = _fs(spark, state_root)
     if not fs.exists(root):
@@ -42,21 +42,22 @@ def committed_batches(spark: SparkSession, state_root: str) -> list[int]:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name[len(SNAPSHOT_PREFIX):]))
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name[len(prefix):]))
     return sorted(ids)
 
 
-def snapshot_path(state_root: str, batch_id: int) -> str:
-    return f"{state_root}/{SNAPSHOT_PREFIX}{batch_id}"
+def snapshot_path(state_root: str, batch_id: int, prefix: str = SNAPSHOT_PREFIX) -> str:
+    return f"{state_root}/{prefix}{batch_id}"
 
 
-def read_state(spark: SparkSession, state_root: str, empty: DataFrame, before: int | None = None) -> DataFrame:
-    """The latest finished snapshot (optionally the latest before batch ``before``), else ``empty``."""
-    ids = [i for i in committed_batches(spark, state_root) if before is None or i < before]
-    if not ids:
-        return empty
-    return spark.read.schema(empty.schema).parquet(snapshot_path(state_root, ids[-1]))
+def read_snapshots(spark: SparkSession, state_root: str, empty: DataFrame, until: int | None = None) -> DataFrame:
+    """All rows of the latest merged snapshot and of the batches after it, up to batch ``until``."""
+    upto = lambda ids: [i for i in ids if until is None or i <= until]
+    merged = upto(committed_batches(spark, state_root, MERGED_PREFIX))[-1:]
+    later = [i for i in upto(committed_batches(spark, state_root)) if not merged or i > merged[0]]
+    paths = [snapshot_path(state_root, i, MERGED_PREFIX) for i in merged] + [snapshot_path(state_root, i) for i in later]
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
 
 def run_keyed_stream(
@@ -71,7 +72,7 @@ def run_keyed_stream(
     once: bool = False,
     side: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Run ``stream`` to the end of its input, merging each batch into keyed state.
+    """Run ``stream`` to the end of its input, keeping the last event per key.
 
     ``prepare`` turns a raw micro-batch into events holding ``key``, ``order``
     and ``cols``; ``empty`` is the state before the first batch. ``once`` runs
@@ -83,13 +84,15 @@ def run_keyed_stream(
     state_root = f"{work_dir}/state"
     keep = list(dict.fromkeys([*key, *order, *cols]))
 
+    def last(rows: DataFrame) -> DataFrame:
+        return G.last_per_key(rows.select(*keep), list(key), list(order), [c for c in keep if c not in key]).select(*keep)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        events = prepare(batch).select(*keep)
-        previous = read_state(spark, state_root, empty, before=batch_id).select(*keep)
-        merged = G.last_per_key(previous.unionByName(events), list(key), list(order),
-                                [c for c in keep if c not in key])
-        # A replayed batch rewrites only its own snapshot; earlier ones are only read.
-        merged.write.mode("overwrite").parquet(snapshot_path(state_root, batch_id))
+        # A replayed batch rewrites only its own snapshots; earlier ones are only read.
+        last(prepare(batch)).write.mode("overwrite").parquet(snapshot_path(state_root, batch_id))
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            last(read_snapshots(spark, state_root, empty, batch_id)).write.mode("overwrite").parquet(
+                snapshot_path(state_root, batch_id, MERGED_PREFIX))
         if side is not None:
             side(batch, batch_id)
 
@@ -97,7 +100,7 @@ def run_keyed_stream(
     writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()
-    return read_state(spark, state_root, empty).select(*keep)
+    return last(read_snapshots(spark, state_root, empty))
 
 
 def file_stream(spark: SparkSession, name: str, source: str, max_files: int | None = None) -> DataFrame:

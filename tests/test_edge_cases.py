@@ -15,6 +15,7 @@ from marquee.operators import graph as G
 from marquee.operators import model as M
 from marquee.operators import ratings as R
 from marquee.operators.payloads import parse_body
+from marquee.plans.graph import Graph
 
 
 def rows(df, *cols):
@@ -60,6 +61,16 @@ def test_round_half_up(spark):
     ('{"ratings": {"007": "3.5", "2": 4}}', "ok", [(7, 3.5), (2, 4.0)]),
     ('{"ratings": {"5": 1, "5": 2}}', "ok", [(5, 2.0)]),
     ('{"ratings": {"7.5": 3}}', "bad", []),
+    ('{"ratings": {"1": 5, "001": 2}}', "ok", [(1, 2.0)]),
+    ('{"ratings": {"001": 2, "1": 5}}', "ok", [(1, 5.0)]),
+    ('{"ratings": {"1": null, "1": 4}}', "ok", [(1, 4.0)]),
+    ('{"ratings": {"1": null, "01": 4}}', "bad", []),
+    ('{"ratings": {"-7": 4, "+8": 1}}', "ok", [(-7, 4.0), (8, 1.0)]),
+    ('{"ratings": {"1": "1e999"}}', "bad", []),
+    ('{"ratings": {"1": 1e999}}', "bad", []),
+    ('{"ratings": {"1": ' + "9" * 400 + "}}", "bad", []),
+    ('{"ratings": {"' + "9" * 400 + '": 1}}', "bad", []),
+    ('{"ratings": {"1\\n": 1}}', "bad", []),
     ('{"ratings": {"1": null}}', "bad", []),
     ('{"ratings": {"1": true}}', "bad", []),
     ('{"ratings": {"1": 4', "invalid json", []),
@@ -154,10 +165,20 @@ def test_feedback_stats_defaults(spark):
     fb = spark.createDataFrame([(1, 9, "like"), (2, 9, "recommendation")], "user_id bigint, movie_id bigint, feedback_type string")
     got = dict(rows(K.feedback_stats(fb), "feedback_type", "count"))
     assert got == {"like": 1, "dislike": 0, "save_for_later": 0, "not_interested": 0, "recommendation": 1}
-    wide = K.feedback_stats_wide(K.feedback_stats(fb)).collect()[0]
+    wide = K.feedback_stats_wide(fb).collect()[0]
     assert (wide.like, wide.other) == (1, 1)
 
 
+def test_feedback_without_a_type_counts_as_other(spark, odd):
+    feedback = Graph(spark, odd).feedback.cache()
+    edges = {r.movie_id: r["count"] for r in feedback.groupBy("movie_id").count().collect()}
+    wide = K.feedback_stats_wide(feedback).collect()
+    assert {r.movie_id: sum(r[1:]) for r in wide} == edges
+    long = K.feedback_stats(feedback).collect()
+    assert all(r.feedback_type is not None for r in long)
+    assert {r.movie_id for r in long} == set(edges)
+
+
 def test_encode_ids_numeric_order(spark):
     ids = spark.createDataFrame([(10,), (2,), (33,), (2,)], "user_id bigint")
     assert sorted(rows(FE.encode(ids, "user_id"), "id", "code")) == [(2, 0), (10, 1), (33, 2)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.operators import recommend as RC
@@ -41,7 +42,9 @@ def test_onboarding_laws(spark, sf001):
     existing = Graph(spark, sf001).users
     assert recs.join(existing, "user_id").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("movie_id").alias("d")).collect()
-    assert all(r.n <= 3 and r.d == r.n for r in per_user)
+    assert per_user and all(r.n == 3 and r.d == 3 for r in per_user)
+    requests = Graph(spark, sf001).inp.interactions.filter("kind = 'signup'").select("event_id").distinct().count()
+    assert len(per_user) == requests
     assert recs.filter((F.col("predicted_rating") < 0.5) | (F.col("predicted_rating") > 5.0)).count() == 0
 
 
@@ -50,3 +53,54 @@ def test_served_predictions_laws(spark, sf001):
     assert pred.filter((F.col("prediction") < 0.5) | (F.col("prediction") > 5.0)).count() == 0
     assert pred.filter(~F.col("in_vocabulary") & (F.col("prediction") != 3.5)).count() == 0
     assert pred.count() == pred.select("user_id", "movie_id").distinct().count()
+
+
+def test_submitted_ratings_reach_the_recommendations(spark, sf001):
+    entries = PR.parse_rating_payloads(spark, sf001)
+    assert entries.groupBy("payload_id", "movie_id").count().filter("count > 1").count() == 0
+    recs = PR.submit_and_recommend(spark, sf001).collect()
+    submitted = {(r.user_id, r.movie_id) for r in entries.select("user_id", "movie_id").collect()}
+    fallback = {r.movie_id for r in PR.top_rated_fallback(spark, sf001).collect()}
+    assert recs and all((r.user_id, r.movie_id) not in submitted or r.movie_id in fallback or r.movie_id is None for r in recs)
+
+
+def test_coverage_laws(spark, sf001):
+    r = PR.recommendation_coverage(spark, sf001).first()
+    assert 0 < r.recommended_movies <= r.catalogue_movies and r.coverage == r.recommended_movies / r.catalogue_movies
+    assert 0 < r.top_share <= 1 and r.recommendations <= 3 * Graph(spark, sf001).users.count()
+
+
+def test_similar_movies_match_all_pairs(spark, sf001):
+    features, _ = PM.Features(spark, sf001).scaled()
+    scored = {r.movie_id for r in PM.Features(spark, sf001).movie_tags.filter("relevance IS NOT NULL").collect()}
+    rows = [(r.movie_id, np.array(r.features)) for r in features.collect() if r.movie_id in scored]
+    ids, matrix = np.array([i for i, _ in rows]), np.stack([v / (np.linalg.norm(v) or 1) for _, v in rows])
+    cosines = matrix @ matrix.T
+    got: dict[int, list] = {}
+    for r in PM.similar_movies(spark, sf001).collect():
+        got.setdefault(r.movie_id, []).append(r)
+    assert set(got) == set(ids.tolist())
+    for k, movie in enumerate(ids.tolist()):
+        found = sorted(got[movie], key=lambda r: r["rank"])
+        best = np.sort(np.delete(cosines[k], k))[::-1][:10]
+        assert np.allclose([r.similarity for r in found], best) and movie not in {r.similar_id for r in found}
+
+
+def test_balanced_sample_takes_the_quota_of_each_movie(spark, sf001):
+    f = PM.Features(spark, sf001)
+    quota = 900 // f.inp.movies.count()
+    edges = f.edges.filter("rating IS NOT NULL").groupBy("movie_id").count().collect()
+    sample = f.sample(900).groupBy("movie_id").count().collect()
+    assert {r.movie_id: r["count"] for r in sample} == {r.movie_id: min(quota, r["count"]) for r in edges}
+    assert f.sample(1).count() == 0
+
+
+def test_examples_carry_their_movies_features(spark, sf001):
+    f = PM.Features(spark, sf001)
+    rows = PM.assemble_examples(spark, sf001).collect()
+    labels = np.array([r.label for r in rows])
+    assert len(rows) == f.sample().count() and abs(labels.mean()) < 1e-9 and abs(labels.std(ddof=1) - 1) < 1e-9
+    by_movie: dict[int, set] = {}
+    for r in rows:
+        by_movie.setdefault(r.movie_id, set()).add(tuple(r.features))
+    assert all(len(x) == 1 and len(next(iter(x))) == len(f.columns) for x in by_movie.values())
