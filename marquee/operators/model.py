@@ -307,46 +307,56 @@ def top_n_for_users(users: DataFrame, bundle: Bundle, n: int = 5, lo: float = 1.
 
 # ------------------------------------------------------------------ the network scorer
 
-NETWORK_WIDTHS = (32, 96, 48, 24, 1)  # tag projection, then three hidden layers and the output
+def layer(weights: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """Matrix and bias of one layer from rows ``(layer, unit, weights, bias)``."""
+    rows = weights.where(F.col("layer") == name).orderBy("unit").collect()
+    return np.array([r["weights"] for r in rows], dtype=np.float64), np.array([r["bias"] for r in rows], dtype=np.float64)
 
 
 def score_network(pairs: DataFrame, user_emb: DataFrame, movie_emb: DataFrame, tag_vectors: DataFrame,
-                  weights: dict[str, np.ndarray]) -> DataFrame:
-    """Batch inference of the hybrid network from supplied weights, dropout off.
-
-    ``h0 = relu(W1 t + b1)``; ``x = [user emb, movie emb, h0]``; three ReLU
-    layers and a linear output. A pair without a user or movie embedding
-    gets null. Weight matrices are small constants broadcast to the tasks.
+                  weights: DataFrame) -> DataFrame:
+    """Batch inference of the hybrid network from a table of trained weights, dropout off.
+
+    ``h0 = relu(W1 t + b1)``; ``x = [user emb, movie emb, h0]``; three ReLU layers
+    and a linear output. What a user and a movie each add to the layer above ``x`` is
+    worked out once per user and once per movie, so a pair only joins two short
+    vectors. A pair without a user or movie embedding gets null. ``weights`` has one
+    row per unit, ``(layer, unit, weights, bias)``, for the layers ``1`` to ``5``.
     """
-    spark = pairs.sparkSession
-    shared = spark.sparkContext.broadcast(weights)
-    joined = (
-        pairs.join(user_emb.select("user_id", F.col("emb").alias("ue")), "user_id", "left")
-        .join(movie_emb.select("movie_id", F.col("emb").alias("me")), "movie_id", "left")
-        .join(tag_vectors.select("movie_id", F.col("features").alias("t")), "movie_id", "left")
-    )
-
-    def forward(batches):
-        w = shared.value
-        for pdf in batches:
-            ok = pdf["ue"].notna() & pdf["me"].notna() & pdf["t"].notna()
-            out = np.full(len(pdf), np.nan)
-            if ok.any():
-                ue = np.stack(pdf.loc[ok, "ue"].to_numpy())
-                me = np.stack(pdf.loc[ok, "me"].to_numpy())
-                t = np.stack(pdf.loc[ok, "t"].to_numpy())
-                h0 = np.maximum(t @ w["W1"].T + w["b1"], 0.0)
-                x = np.concatenate([ue, me, h0], axis=1)
-                h1 = np.maximum(x @ w["W2"].T + w["b2"], 0.0)
-                h2 = np.maximum(h1 @ w["W3"].T + w["b3"], 0.0)
-                h3 = np.maximum(h2 @ w["W4"].T + w["b4"], 0.0)
-                out[ok.to_numpy()] = (h3 @ w["W5"].T + w["b5"])[:, 0]
-            yield pd.DataFrame({"user_id": pdf["user_id"], "movie_id": pdf["movie_id"],
-                                "score": pd.Series(out).where(ok.to_numpy())})
-
-    return joined.select("user_id", "movie_id", "ue", "me", "t").mapInPandas(
-        forward, "user_id bigint, movie_id bigint, score double"
-    )
+    w1, b1 = layer(weights, "1")
+    w2, b2 = layer(weights, "2")
+    width = (w2.shape[1] - len(b1)) // 2
+    deep = [layer(weights, name) for name in ("3", "4", "5")]
+
+    def share(rows: DataFrame, of: str, compute, *columns: str) -> DataFrame:
+        def run(batches):
+            for pdf in batches:
+                if len(pdf):
+                    out = compute(*[np.stack(pdf[c].to_numpy()) for c in columns])
+                    yield pd.DataFrame({of: pdf[of], "share": list(out)})
+
+        return rows.select(of, *columns).mapInPandas(run, f"{of} bigint, share array<double>")
+
+    users = share(user_emb, "user_id", lambda e: e @ w2[:, :width].T, "emb").withColumnRenamed("share", "_us")
+    movies = share(
+        movie_emb.join(tag_vectors.select("movie_id", "features"), "movie_id"), "movie_id",
+        lambda e, t: e @ w2[:, width:2 * width].T + np.maximum(t @ w1.T + b1, 0.0) @ w2[:, 2 * width:].T + b2, "emb", "features",
+    ).withColumnRenamed("share", "_ms")
+
+    @F.pandas_udf("double")
+    def output(user: pd.Series, movie: pd.Series) -> pd.Series:
+        ok = (user.notna() & movie.notna()).to_numpy()
+        scores = np.full(len(user), None, dtype=object)
+        if ok.any():
+            x = np.maximum(np.stack(user[ok].to_numpy()) + np.stack(movie[ok].to_numpy()), 0.0)
+            for k, (w, b) in enumerate(deep):
+                x = x @ w.T + b
+                x = np.maximum(x, 0.0) if k < len(deep) - 1 else x
+            scores[ok] = x[:, 0]
+        return pd.Series(scores, dtype="Float64")
+
+    return pairs.join(users, "user_id", "left").join(movies, "movie_id", "left").select(
+        "user_id", "movie_id", output("_us", "_ms").alias("score"))
 
 
 # ------------------------------------------------------------------ storage

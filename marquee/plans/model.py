@@ -13,11 +13,12 @@ from marquee.operators.products import best_products
 from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
 from marquee.session import run_dir
-from marquee.sources.tables import Inputs
+from marquee.sources.tables import Inputs, input_state
 
 MODEL_SEED = 42
-_TRAINED: dict[tuple[str, str, int], tuple[M.Bundle, str]] = {}
-_EFFECTS: dict[tuple[str, str, str | None], str] = {}
+# What a session has trained already, by the state of its input files.
+_TRAINED: dict[tuple, tuple[M.Bundle, str]] = {}
+_EFFECTS: dict[tuple, str] = {}
 
 
 class Features:
@@ -164,7 +165,7 @@ def _train(spark: SparkSession, data_dir: str, limit: int = 1_000_000, seed: int
 
 def _trained(spark: SparkSession, data_dir: str, limit: int) -> tuple[M.Bundle, str]:
     """The bundle trained in this session for a data folder, and the folder it was saved to."""
-    key = (spark.sparkContext.applicationId, data_dir, limit)
+    key = (spark.sparkContext.applicationId, input_state(spark, data_dir), limit)
     if key not in _TRAINED:
         bundle, examples, history = _train(spark, data_dir, limit)
         out = run_dir(spark, "trained_bundle")
@@ -198,8 +199,11 @@ def train_rating_model(spark: SparkSession, data_dir: str, limit: int = 1_000_00
 def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation examples with their normalised label and the model's normalised prediction."""
     bundle, examples, _ = trained_bundle(spark, data_dir)
-    val = examples.filter(F.col("split") == "validation")
-    return M.score_pairs(val, bundle).select("user_id", "movie_id", "label", F.col("score").alias("prediction"))
+    # Labels are those of the assembled examples: normalised over the whole sample, not its training side.
+    whole = FE.rating_stats(examples).first()
+    over = lambda stars: (stars - whole["mean"]) / whole["std"]
+    return M.score_pairs(examples.filter(F.col("split") == "validation"), bundle).select(
+        "user_id", "movie_id", over(F.col("rating")).alias("label"), over(F.col("score") * bundle.std + bundle.mean).alias("prediction"))
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +298,7 @@ def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
     scored pair reads it.
     """
     spark = g.inp.spark
-    key = (spark.sparkContext.applicationId, g.inp.base, bundle.path)
+    key = (spark.sparkContext.applicationId, input_state(spark, g.inp.base), bundle.path)
     if bundle.path is not None and key in _EFFECTS:
         return spark.read.parquet(_EFFECTS[key])
     out = f"{run_dir(spark, 'serving_effect')}/effect"
@@ -374,15 +378,15 @@ NETWORK_SEED = 7
 EMBEDDING_WIDTH = 50
 
 
-def network_weights(n_tags: int, seed: int = NETWORK_SEED) -> dict[str, np.ndarray]:
-    """Fixed small weights for the network scorer (a seeded draw, scaled per layer fan-in)."""
+def write_network_weights(spark: SparkSession, path: str, n_tags: int, seed: int = NETWORK_SEED) -> None:
+    """Write a weight table with fixed small weights, a seeded draw scaled per layer."""
     rng = np.random.default_rng(seed)
-    shapes = {"W1": (32, n_tags), "W2": (96, 2 * EMBEDDING_WIDTH + 32), "W3": (48, 96), "W4": (24, 48), "W5": (1, 24)}
-    w = {}
-    for i, (name, shape) in enumerate(shapes.items(), start=1):
-        w[name] = rng.normal(0.0, 1.0 / np.sqrt(max(shape[1], 1)), size=shape)
-        w[f"b{i}"] = rng.normal(0.0, 0.05, size=shape[0])
-    return w
+    shapes = {"1": (32, n_tags), "2": (96, 2 * EMBEDDING_WIDTH + 32), "3": (48, 96), "4": (24, 48), "5": (1, 24)}
+    rows = []
+    for name, shape in shapes.items():
+        weights, bias = rng.normal(0.0, 1.0 / np.sqrt(max(shape[1], 1)), size=shape), rng.normal(0.0, 0.05, size=shape[0])
+        rows += [(name, k, w.tolist(), float(b)) for k, (w, b) in enumerate(zip(weights, bias))]
+    spark.createDataFrame(rows, "layer string, unit int, weights array<double>, bias double").write.parquet(path)
 
 
 def seeded_embeddings(codes: DataFrame, id_col: str, seed: int) -> DataFrame:
@@ -392,16 +396,21 @@ def seeded_embeddings(codes: DataFrame, id_col: str, seed: int) -> DataFrame:
     return codes.select(F.col("id").alias(id_col), emb.alias("emb"))
 
 
-def score_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating edge scored by the hybrid network from embedding and weight tables."""
+def score_network(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
+    """Every rating edge scored by the hybrid network.
+
+    ``weights`` is the folder of a weight table, as ``write_network_weights`` writes
+    one; without it a table of seeded weights is written and used.
+    """
     f = Features(spark, data_dir)
     codes = f.codes.cache()
     users = seeded_embeddings(codes.filter(F.col("kind") == "user"), "user_id", NETWORK_SEED)
     movies = seeded_embeddings(codes.filter(F.col("kind") == "movie"), "movie_id", NETWORK_SEED + 1)
     features, _ = f.scaled()
-    weights = network_weights(len(f.columns))
-    return M.score_network(f.edges.select("user_id", "movie_id"), users, movies, features, weights)
-
+    if weights is None:
+        weights = f"{run_dir(spark, 'score_network')}/weights"
+        write_network_weights(spark, weights, len(f.columns))
+    return M.score_network(f.edges.select("user_id", "movie_id"), users, movies, features, spark.read.parquet(weights))
 
 
 def similar_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -79,6 +79,15 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def input_state(spark: SparkSession, base: str) -> tuple:
+    """Sizes and modification times of the tables in ``base``: equal as long as none has changed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = [s for s in fs.listStatus(path) if s.getPath().getName().split(".")[0] in SCHEMAS]
+    return (base, *sorted((s.getPath().getName(), fs.getContentSummary(s.getPath()).getLength(), s.getModificationTime()) for s in tables))
+
+
 class Inputs:
     """Lazy access to the nine raw tables of one data folder."""
 

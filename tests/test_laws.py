@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from marquee.operators import model as M
 from marquee.operators import recommend as RC
 from marquee.plans import model as PM
 from marquee.plans import recommend as PR
@@ -104,3 +105,34 @@ def test_examples_carry_their_movies_features(spark, sf001):
     for r in rows:
         by_movie.setdefault(r.movie_id, set()).add(tuple(r.features))
     assert all(len(x) == 1 and len(next(iter(x))) == len(f.columns) for x in by_movie.values())
+
+
+def test_network_matches_a_forward_pass_by_hand(spark, tmp_path):
+    """Weights made up so that the result can be worked out: every layer adds up its inputs, some halved."""
+    def unit(name, k, weights, bias=0.0):
+        return (name, k, [float(w) for w in weights], bias)
+
+    weights = spark.createDataFrame(
+        [unit("1", 0, [1, -1]), unit("2", 0, [1, 1, 1, 1, 1]), unit("2", 1, [-1, 0, 0, 0, 0]), unit("3", 0, [0.5, 2]),
+         unit("4", 0, [2], 1.0), unit("5", 0, [-1], 0.25)],
+        "layer string, unit int, weights array<double>, bias double")
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [-9.0, 0.0])], "user_id bigint, emb array<double>")
+    movies = spark.createDataFrame([(7, [3.0, 0.0])], "movie_id bigint, emb array<double>")
+    tags = spark.createDataFrame([(7, [5.0, 1.0])], "movie_id bigint, features array<double>")
+    pairs = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (1, 8)], "user_id bigint, movie_id bigint")
+    got = {(r.user_id, r.movie_id): r.score for r in M.score_network(pairs, users, movies, tags, weights).collect()}
+    # User 1: 1+2+3+0+4 = 10 and 0; then 5, 11, -10.75. User 2: 0 and 9; then 18, 37, -36.75.
+    assert got == {(1, 7): -10.75, (2, 7): -36.75, (3, 7): None, (1, 8): None}
+
+
+def test_fitted_predictions_beat_the_mean(spark, sf001):
+    rows = PM.fit_rating_model(spark, sf001).collect()
+    labels = {(r.user_id, r.movie_id): r.label for r in PM.assemble_examples(spark, sf001).collect()}
+    split = PM.split_rows(spark, sf001).collect()
+    assert {(r.user_id, r.movie_id) for r in rows} == {(r.user_id, r.movie_id) for r in split if r.split == "validation"}
+    assert all(abs(r.label - labels[r.user_id, r.movie_id]) < 1e-9 for r in rows)
+    mean = np.mean([labels[r.user_id, r.movie_id] for r in split if r.split == "train"])
+    assert np.mean([(r.prediction - r.label) ** 2 for r in rows]) < np.mean([(mean - r.label) ** 2 for r in rows])
+    report = {r.split: r for r in PM.train_rating_model(spark, sf001).collect()}
+    assert {k: r.rows for k, r in report.items()} == {k: sum(r.split == k for r in split) for k in ("train", "validation")}
+    assert all(r.mse >= r.mae**2 for r in report.values())
