@@ -8,6 +8,7 @@ broadcast constants; per-value work stays distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -220,3 +221,15 @@ def recommendation_quality(judged: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("judgements"), F.avg("quality").alias("avg_quality"),
         share(1, 2).alias("bad_share"), share(4, 5).alias("good_share"),
     )
+
+
+def describe_columns(table: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls, distinct values and characters of every column; characters only for texts."""
+    parts = []
+    for k, f in enumerate(table.schema.fields):
+        text = F.coalesce(F.sum(F.length(f.name)), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(None)
+        parts.append(table.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col(f.name).isNull()).alias("nulls"),
+            F.count_distinct(f.name).alias("distinct_values"), text.cast("long").alias("characters"),
+        ).select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

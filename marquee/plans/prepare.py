@@ -7,13 +7,17 @@ folder inside the shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import ratings as R
+from marquee.operators.explore import describe_columns
 from marquee.session import run_dir
 from marquee.sources.store import write_snapshot
-from marquee.sources.tables import Inputs
+from marquee.sources.tables import Inputs, read_csv, table_path
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, min_ratings: int = 10) -> DataFrame:
@@ -76,3 +80,10 @@ def dataset_summary(spark: SparkSession, data_dir: str, min_ratings: int = 10) -
         *[F.col(c).cast("long").alias(c) for c in (
             "movies_total", "movies_kept", "rating_rows", "distinct_users", "genome_tag_count", "distinct_tag_names")]
     )
+
+
+def import_csv_files(spark: SparkSession, csv_dir: str, names: Sequence[str], null_text: str = "") -> DataFrame:
+    """Import CSV files as typed Parquet tables and describe each column of what was read."""
+    out = run_dir(spark, "import_csv_files")
+    tables = [(n, write_snapshot(read_csv(spark, table_path(csv_dir, n, "csv"), n, null_text), out, n)) for n in names]
+    return reduce(DataFrame.unionByName, [describe_columns(t, n) for n, t in tables])

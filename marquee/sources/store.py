@@ -23,12 +23,17 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to a new folder ``path``; fails rather than overwrite."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", null_text: str = "") -> None:
+    """Write ``df`` to a new folder ``path``; fails rather than overwrite.
+
+    In CSV a null is written as ``null_text``. Give one that no value has where
+    nulls and empty texts must stay apart.
+    """
     if fmt == "parquet":
         df.write.mode("errorifexists").parquet(path)
     elif fmt == "csv":
-        _csv_ready(df).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+        _csv_ready(df).write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", null_text).option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
 

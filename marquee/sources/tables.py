@@ -62,15 +62,21 @@ CSV_RENAMES = {"movieId": "movie_id", "userId": "user_id", "tagId": "tag_id",
                "imdbId": "imdb_id", "tmdbId": "tmdb_id", "timestamp": "ts"}
 
 
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+#: Tables whose texts may hold line breaks; the files of all others are split at line ends.
+FREE_TEXT = ("movies", "tags", "genome_tags", "movie_metadata", "rating_payloads")
+
+
+def read_csv(spark: SparkSession, path: str, name: str, null_text: str = "") -> DataFrame:
     """Read a CSV export with a header, selecting columns by header name.
 
     Fields are read as text and cast to the declared types with ``try_cast``,
-    so a malformed number becomes null instead of failing the job. Only an
-    empty field is null: texts such as ``NA`` or ``None`` stay values.
+    so a malformed number becomes null instead of failing the job. Only
+    ``null_text`` is null, by default an empty field: texts such as ``NA`` or
+    ``None`` stay values.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("inferSchema", False).csv(path))
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", name in FREE_TEXT)
+           .option("nullValue", null_text).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).csv(path))
     renamed = raw.toDF(*[CSV_RENAMES.get(c, _snake(c)) for c in raw.columns])
     schema = SCHEMAS[name]
     return renamed.select(
