@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import split_genres, strip_year_suffix, u01
 from marquee.functions.indexing import dense_index, top_k_per_group
 from marquee.operators import catalog as K
+from marquee.operators import graph as G
+from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
+from marquee.session import run_dir
+from marquee.sources.store import write_snapshot
 from marquee.sources.tables import Inputs
 
 BROWSE_SEED = 17
@@ -53,12 +57,28 @@ def user_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.user_interactions(g.current, g.feedback, g.inp.movies)
 
 
-def _decorations(g: Graph, image_base: str = K.DEFAULT_IMAGE_BASE) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _decorated(g: Graph, rows: DataFrame, job: str, image_base: str = K.DEFAULT_IMAGE_BASE) -> DataFrame:
+    """``rows`` with title, genres, tags, mean rating and poster address of their movies.
+
+    The rows are written first. They are few, so only their movies' ratings, tags
+    and metadata are read on from the scans.
+    """
     inp = g.inp
-    means = K.movie_means(g.current)
-    posters = K.enrich_metadata(inp.movies, inp.links, inp.movie_metadata, image_base).select("movie_id", "poster_url")
-    tags = K.movie_tag_lists(inp.movies, g.movie_tags, g.dictionary).select("movie_id", "tags")
-    return means, posters, tags
+    rows = write_snapshot(rows, run_dir(inp.spark, job), "rows")
+    ids = rows.select("movie_id").distinct()
+    of_rows = lambda table: table.join(ids, "movie_id", "left_semi")
+    movies = of_rows(inp.movies)
+    means = K.movie_means(current_ratings(of_rows(inp.ratings)))
+    posters = K.enrich_metadata(movies, of_rows(inp.links), inp.movie_metadata, image_base).select("movie_id", "poster_url")
+    out = rows.join(movies.select("movie_id", "title", "genres"), "movie_id")
+    return K.with_avg_rating(out, means).join(posters, "movie_id", "left")
+
+
+def _tag_lists(g: Graph, rows: DataFrame) -> DataFrame:
+    """Tag names of the movies in ``rows``."""
+    of_rows = lambda table: table.join(rows.select("movie_id").distinct(), "movie_id", "left_semi")
+    links = G.link_movie_tags(of_rows(G.load_relevance(g.inp.genome_scores)), G.load_tag_events(of_rows(g.inp.tags), g.dictionary))
+    return K.movie_tag_lists(of_rows(g.inp.movies), links, g.dictionary).select("movie_id", "tags")
 
 
 def browse_movies(spark: SparkSession, data_dir: str, requests: int = 100, size: int = 10, seed: int = BROWSE_SEED) -> DataFrame:
@@ -76,10 +96,8 @@ def browse_movies(spark: SparkSession, data_dir: str, requests: int = 100, size:
         (F.col("_lo") + F.floor(u01(seed, "request_id") * (hi - F.col("_lo") + 1))).cast("long").alias("start_id"),
     )
     windows = K.browse(movies, reqs, size)
-    means, posters, _ = _decorations(g)
-    titled = windows.join(movies.select("movie_id", strip_year_suffix("title").alias("title")), "movie_id")
-    return K.with_avg_rating(titled, means).join(posters, "movie_id", "left").select(
-        "request_id", "start_id", "position", "movie_id", "title", "avg_rating", "poster_url"
+    return _decorated(g, windows, "browse_movies").select(
+        "request_id", "start_id", "position", "movie_id", strip_year_suffix("title").alias("title"), "avg_rating", "poster_url"
     )
 
 
@@ -99,9 +117,8 @@ def search_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ).unionByName(spark.createDataFrame([(q,) for q in SEARCH_EXTRA_QUERIES], "query string")).distinct()
     matches = K.title_matches(queries, movies)
     top = top_k_per_group(matches, ["query"], [F.asc("movie_id")], k, salt_buckets=8)
-    means, posters, tags = _decorations(g)
-    out = top.join(movies.select("movie_id", "title"), "movie_id").join(tags, "movie_id", "left")
-    return K.with_avg_rating(out, means).join(posters, "movie_id", "left").select(
+    out = _decorated(g, top, "search_titles")
+    return out.join(_tag_lists(g, out), "movie_id", "left").select(
         "query", "rank", "movie_id", "title", "tags", "avg_rating", "poster_url"
     )
 
@@ -158,9 +175,7 @@ def search_catalog(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
     first_movies = movies.select("movie_id").orderBy("movie_id").limit(k)
     unfiltered = req.filter(F.col("_n") == 0).select("request_id").crossJoin(first_movies)
     top = top_k_per_group(hits.unionByName(unfiltered), ["request_id"], [F.asc("movie_id")], k, salt_buckets=8)
-    means, posters, tags = _decorations(g)
-    out = top.join(movies.select("movie_id", "title", split_genres("genres").alias("genres")), "movie_id").join(
-        tags, "movie_id", "left")
-    return K.with_avg_rating(out, means).join(posters, "movie_id", "left").select(
-        "request_id", "rank", "movie_id", "title", "genres", "tags", "avg_rating", "poster_url"
+    out = _decorated(g, top, "search_catalog")
+    return out.join(_tag_lists(g, out), "movie_id", "left").select(
+        "request_id", "rank", "movie_id", "title", split_genres("genres").alias("genres"), "tags", "avg_rating", "poster_url"
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.indexing import dense_index
+from marquee.functions.indexing import dense_index, range_bucket
 from marquee.operators import graph as G
 from marquee.operators.ratings import current_ratings, movie_stats, prepare_dataset
 from marquee.session import ensure_checkpoint_dir, run_dir
@@ -286,10 +286,19 @@ def probe_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_ratings(spark: SparkSession, data_dir: str, limit: int = 1_000_000) -> DataFrame:
     """The first ``limit`` non-null rating edges in (user, movie) order.
 
-    Edges are numbered along the key with a distributed dense index, so no
-    single task merges per-partition top lists.
+    Edges are counted by ranges of users first, so that only the ranges that hold
+    the first ``limit`` are sorted and numbered.
     """
-    edges = current_ratings(Inputs(spark, data_dir).ratings).filter(F.col("rating").isNotNull())
+    ratings = Inputs(spark, data_dir).ratings
+    rated = lambda rows: current_ratings(rows).filter(F.col("rating").isNotNull())
+    ranges = rated(ratings).groupBy(range_bucket(ratings, "user_id").alias("_b")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("user_id").alias("last")).orderBy("_b").collect()
+    found, last = 0, None
+    for r in ranges:
+        found, last = found + r["n"], r["last"]
+        if found >= limit:
+            break
+    edges = rated(ratings.where(F.col("user_id") <= F.lit(last)))
     numbered = dense_index(edges.select("user_id", "movie_id", "rating"), ["user_id", "movie_id"], "_i")
     return numbered.filter(F.col("_i") < limit).drop("_i")
 

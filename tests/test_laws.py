@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators import model as M
 from marquee.operators import recommend as RC
+from marquee.plans import catalog
 from marquee.plans import model as PM
 from marquee.plans import recommend as PR
-from marquee.plans.graph import Graph
+from marquee.plans.graph import Graph, extract_ratings
 
 
 def test_recommendations_laws(spark, sf001):
@@ -136,3 +137,20 @@ def test_fitted_predictions_beat_the_mean(spark, sf001):
     report = {r.split: r for r in PM.train_rating_model(spark, sf001).collect()}
     assert {k: r.rows for k, r in report.items()} == {k: sum(r.split == k for r in split) for k in ("train", "validation")}
     assert all(r.mse >= r.mae**2 for r in report.values())
+
+
+def test_browse_windows_are_consecutive_movies(spark, sf001):
+    ids = sorted(r.movie_id for r in Graph(spark, sf001).inp.movies.collect())
+    windows: dict[int, list] = {}
+    for r in catalog.browse_movies(spark, sf001).collect():
+        windows.setdefault(r.request_id, []).append(r)
+    assert len(windows) == 100
+    for rows in windows.values():
+        rows.sort(key=lambda r: r.position)
+        assert [r.movie_id for r in rows] == [i for i in ids if i >= rows[0].start_id][:10]
+
+
+def test_first_ratings_come_in_key_order(spark, sf001):
+    rows = Graph(spark, sf001).current.where("rating IS NOT NULL").collect()
+    first = sorted((r.user_id, r.movie_id, r.rating) for r in rows)[:137]
+    assert sorted(map(tuple, extract_ratings(spark, sf001, 137).collect())) == first
