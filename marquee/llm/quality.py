@@ -30,7 +30,7 @@ MAX_LANGUAGES = 200
 #: Characters and words of the reference that are mixed into each document.
 GUARD_CHARS, GUARD_WORDS = 100, 40
 #: Limits of the two distances.
-MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.24, 0.30
+MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.27, 0.30
 #: The base rules: fewest words, and most words in repeated windows, in percent.
 MIN_WORDS, WINDOW, MAX_REPEATED = 20, 8, 30
 
