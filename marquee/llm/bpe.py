@@ -28,8 +28,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: A word of the bitmap holds 256 ranks.
 _SHIFT, _MASK = 8, 255
-#: Pieces that an encoder remembers.
-_REMEMBERED = 400_000
+#: Pieces in a generation of those that an encoder remembers.
+_GENERATION = 450_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,15 +43,24 @@ def default_ranks() -> dict[bytes, int]:
 
 
 class Encoder(dict):
-    """Pieces of text to their ids as packed 32-bit integers; the pieces met first are remembered."""
+    """Pieces of text to their ids as packed 32-bit integers.
+
+    Recent pieces are remembered in two generations: when the younger is full, it
+    takes the place of the older, and pieces met again move up.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
         self.split = regex.compile(PATTERN).findall
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.merge(piece.encode("utf-8", "replace"))).tobytes()
-        if len(self) < _REMEMBERED and len(piece) < 64:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.merge(piece.encode("utf-8", "replace"))).tobytes()
+        if len(piece) < 64:
+            if len(self) >= _GENERATION:
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
@@ -66,49 +75,54 @@ class Encoder(dict):
         waiting.append(None)
         # The queue: positions by rank, a bit for each rank in use, and a bit for each word of such bits.
         buckets: dict[int, list[int]] = {}
-        words: dict[int, int] = {}
-        summary = 0
-        fresh = [(rank, i) for i, rank in enumerate(waiting) if rank is not None]
-        while True:
-            for rank, i in fresh:
+        for i, rank in enumerate(waiting):
+            if rank is not None:
                 if rank in buckets:
-                    heappush(buckets[rank], i)
+                    buckets[rank].append(i)
                 else:
                     buckets[rank] = [i]
-                    word = rank >> _SHIFT
-                    words[word] = words.get(word, 0) | 1 << (rank & _MASK)
-                    summary |= 1 << word
-            if not summary:
-                break
+        words: dict[int, int] = {}
+        summary = 0
+        for rank in buckets:
+            word = rank >> _SHIFT
+            words[word] = words.get(word, 0) | 1 << (rank & _MASK)
+            summary |= 1 << word
+        while summary:
             word = (summary & -summary).bit_length() - 1
             bits = words[word]
             rank = (word << _SHIFT) + (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
+            i = heappop(bucket) if len(bucket) > 1 else bucket.pop()
             if not bucket:
                 del buckets[rank]
                 words[word] = bits = bits & (bits - 1)
                 if not bits:
                     summary &= summary - 1
-            fresh = []
             if waiting[i] != rank:
                 continue
             j = after[i]
             k = after[i] = after[j]
             waiting[j] = waiting[i] = None
+            p = before[i]
             if k < n:
                 before[k] = i
-                if (new := rank_of(piece[i : after[k]])) is not None:
-                    waiting[i] = new
-                    fresh.append((new, i))
-            if (p := before[i]) >= 0:
-                waiting[p] = new = rank_of(piece[p:k])
-                if new is not None:
-                    fresh.append((new, p))
-        out, i = [], 0
+                waiting[i] = rank_of(piece[i : after[k]])
+            if p >= 0:
+                waiting[p] = rank_of(piece[p:k])
+            for at in (i, p):
+                if at >= 0 and (new := waiting[at]) is not None:
+                    if new in buckets:
+                        heappush(buckets[new], at)
+                    else:
+                        buckets[new] = [at]
+                        word = new >> _SHIFT
+                        words[word] = words.get(word, 0) | 1 << (new & _MASK)
+                        summary |= 1 << word
+        out, i, ranks = [], 0, self.ranks
         while i < n:
-            out.append(self.ranks[piece[i : after[i]]])
-            i = after[i]
+            j = after[i]
+            out.append(ranks[piece[i:j]])
+            i = j
         return out
 
     def encode(self, text: str) -> bytes:
