@@ -52,8 +52,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Limits of the first pass: characters of a short and of a long block, share of stop words, share of text in links.
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 140, 0.25, 0.33
 
+#: A self-closed drawing or formula is empty: what follows it is text of the page.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<({UNSEEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>",
     re.DOTALL | re.IGNORECASE,
 )

@@ -135,6 +135,14 @@ def test_main_text_of_a_page():
     assert pages.main_text("") == "" and pages.main_text("<p <a <b" * 2000) is not None
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="icon" viewBox="0 0 9 9"/>', "<math/>", '<SVG aria-label="a > b" />', "<svg><path d='M0 0'/></svg>",
+    "<button-group></button-group>", "<template-card>", "<svg-icon name=x></svg-icon>", "<button>Send</button>",
+])
+def test_text_after_elements_without_text_is_kept(tag):
+    assert pages.main_text(f"<article><p>{STORY}</p>{tag}<p>{STORY}</p></article>") == f"{STORY}\n\n{STORY}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "u"), (2, "", None), (3, PAGE, "u"), (3, PAGE, "u"), (4, "<", "u"), (5, "</p></div>" * 500, "u")]
     got = pages.extract_text(spark.createDataFrame(rows, "page_id bigint, html string, text string"), "page_id", "html").collect()
