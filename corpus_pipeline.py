@@ -4,6 +4,8 @@
 the folder of the input tables, and returns the documents that it keeps, with the
 columns they came with; the last returns token ids. ``run`` writes each stage's
 result as a table in the shared folder before the next one reads it.
+
+Every row is a document of its own, also where ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bpe, mixing, repeats, simhash, toxicity
 from marquee.llm.queries import TOXIC, labelled_documents
-from marquee.llm.words import read_documents, stored
+from marquee.llm.words import read_documents, stored, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,18 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
-    return simhash.keep_first(docs, simhash.near_duplicates(docs))
+    """One document of each group of near copies: the one with the least id, or a null id if all are null."""
+    rows = with_row_key(docs)
+    return simhash.keep_first(rows, simhash.near_duplicates(rows, id_col="_row"), "_row").drop("_row")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages of 50 words or more that an earlier one holds."""
-    return repeats.drop_repeats(docs, repeats.find_repeats(docs))
+    """Documents without the passages of 50 words or more that an earlier one holds; null ids come last."""
+    rows = with_row_key(docs)
+    return repeats.drop_repeats(rows, repeats.find_repeats(rows, id_col="_row"), "_row").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in training order, as often as the mixture of sources takes them."""
-    return mixing.training_order(docs, mixing.mix_sources(docs))
+    rows = with_row_key(docs)
+    return mixing.training_order(rows, mixing.mix_sources(rows, id_col="_row"), "_row").drop("_row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,6 +35,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_snapshot(df, run_dir(df.sparkSession, job), "table")
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", into: str = "_row") -> DataFrame:
+    """Add a bigint that no two rows share, in the order of the integer ids, with null ids last.
+
+    Ids that are unique serve as they are. Otherwise the rows are sorted and written
+    once, so that each keeps its number however often the table is read.
+    """
+    key = F.col(id_col).cast("long")
+    if docs.groupBy(key.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(into, key)
+    # The second column parts rows with equal ids, so that very many of them still spread over tasks.
+    ordered = docs.withColumn(into, F.monotonically_increasing_id()).orderBy(key.asc_nulls_last(), into)
+    return stored(ordered.withColumn(into, F.monotonically_increasing_id()), "row-keys")
+
+
 def id_hash_mod(id_col: str | Column, n: int) -> Column:
     """CRC-32 of the id written as text, modulo ``n``: the rule that fixes folds."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -30,3 +32,27 @@ def test_stages_drop_toxic_texts_copies_and_repeats(spark, tmp_path):
     assert set(after["mixture"]) <= set(after["repeated passages"]) and len(after["mixture"]) > 150
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.count() == docs.count() and encoded.columns == ["doc_id", "ids", "n_tokens"]
+
+
+def test_rows_with_repeated_and_null_ids_are_documents_of_their_own(spark, tmp_path):
+    shared = prose(700, 80)
+    rows = [(i, prose(i, 120)) for i in range(40)]
+    rows += [(5, prose(5, 120))] * 3 + [(6, prose(600, 120))]  # a row that repeats, and an id with two texts
+    rows += [(None, prose(i, 120)) for i in range(100, 120)] + [(None, prose(100, 120)), (None, prose(7, 120))]
+    rows += [(50, f"{prose(50, 60)} {shared}"), (None, f"{shared} {prose(51, 60)}")]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    docs, after = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "test")
+        after[name] = Counter((r["doc_id"], r["text"]) for r in docs.collect())
+    assert after["toxicity"] == Counter(rows)
+    once = set(rows) - {(None, prose(7, 120))}  # a copy of document 7
+    assert after["near copies"] == Counter(once)
+    cut = once - {(None, f"{shared} {prose(51, 60)}")} | {(None, prose(51, 60))}
+    assert after["repeated passages"] == Counter(cut)
+    # One source is taken one and a half times: every document once, some of them twice.
+    assert set(after["mixture"]) == cut and set(after["mixture"].values()) == {1, 2}
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == after["mixture"].total()
