@@ -2,7 +2,7 @@
 
 ``STAGES`` lists them in order. A stage takes the session, the documents so far and
 the folder of the input tables, and returns the documents that it keeps, with the
-columns they came with; the last returns token ids. ``run`` writes each stage's
+columns they came with; the last returns token ids and positions. ``run`` writes each stage's
 result as a table in the shared folder before the next one reads it.
 
 Every row is a document of its own, also where ids repeat or are null.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bpe, mixing, repeats, simhash, toxicity
 from marquee.llm.queries import TOXIC, labelled_documents
-from marquee.llm.words import read_documents, stored, with_row_key
+from marquee.llm.words import read_documents, stored, with_position, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document in training order."""
-    return bpe.encode_texts(docs, bpe.default_ranks()).withColumn("n_tokens", F.size("ids"))
+    """The token ids of each document, and its ``position`` in training order, which is the order of the table."""
+    rows = with_position(docs).select(F.struct("doc_id", "position").alias("row"), "text")
+    encoded = bpe.encode_texts(rows, bpe.default_ranks(), "row")
+    return encoded.select("row.doc_id", "ids", F.size("ids").alias("n_tokens"), "row.position")
 
 
 STAGES = [
@@ -57,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of one folder; returns the encoded corpus."""
+    """All stages over the documents of one folder; returns the encoded corpus, to be trained on by ``position``."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), f"corpus/{name.replace(' ', '-')}")

@@ -7,7 +7,9 @@ cuts at, so the operators work on bytes and never decode a text to count it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,21 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_snapshot(df, run_dir(df.sparkSession, job), "table")
 
 
+def with_position(table: DataFrame, into: str = "position") -> DataFrame:
+    """Add the place of each row, from 0, in the order in which a table read from Parquet was written.
+
+    Spark reads files in an order of its own, so the place comes from the numbers
+    in their names and the row within the file. One row per file is collected.
+    """
+    file = F.col("_metadata.file_name")
+    sizes = {r["file"]: r["count"] for r in table.groupBy(file.alias("file")).count().collect()}
+    names = sorted(sizes, key=lambda name: [int(x) if x.isdigit() else x for x in re.split(r"([0-9]+)", name)])
+    starts = accumulate((sizes[x] for x in names), initial=0)
+    first = table.sparkSession.createDataFrame(list(zip(names, starts)), "_file string, _first bigint")
+    placed = table.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_at")).join(F.broadcast(first), "_file")
+    return placed.withColumn(into, F.col("_first") + F.col("_at")).drop("_file", "_first", "_at")
+
+
 def with_row_key(docs: DataFrame, id_col: str = "doc_id", into: str = "_row") -> DataFrame:
     """Add a bigint that no two rows share, in the order of the integer ids, with null ids last.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from marquee.llm import mixing
 from tests.llm.conftest import prose
 
 
@@ -31,7 +32,7 @@ def test_stages_drop_toxic_texts_copies_and_repeats(spark, tmp_path):
     assert all(after["repeated passages"][i] == texts[i] for i in range(200))
     assert set(after["mixture"]) <= set(after["repeated passages"]) and len(after["mixture"]) > 150
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert encoded.count() == docs.count() and encoded.columns == ["doc_id", "ids", "n_tokens"]
+    assert encoded.count() == docs.count() and encoded.columns == ["doc_id", "ids", "n_tokens", "position"]
 
 
 def test_rows_with_repeated_and_null_ids_are_documents_of_their_own(spark, tmp_path):
@@ -56,3 +57,18 @@ def test_rows_with_repeated_and_null_ids_are_documents_of_their_own(spark, tmp_p
     # One source is taken one and a half times: every document once, some of them twice.
     assert set(after["mixture"]) == cut and set(after["mixture"].values()) == {1, 2}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == after["mixture"].total()
+
+
+def test_positions_follow_the_training_times(spark, documents):
+    # Longer texts in some sources make files of unequal size, which Spark does not read in the order of their names.
+    docs = documents([prose(i, 400 if i % 3 == 2 else 20) for i in range(300)], sources=["a", "b", "c"] * 100)
+    times = [(t, r["doc_id"]) for r in mixing.mix_sources(docs).collect() for t in r["positions"]]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = corpus_pipeline.stored(corpus_pipeline.mix(spark, docs, ""), "test")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r["size"] for r in mixed.select("_metadata.file_name", "_metadata.file_size").distinct().toDF("name", "size").collect()}) > 3
+    encoded = corpus_pipeline.stored(corpus_pipeline.encode(spark, mixed, ""), "test").orderBy("position").collect()
+    assert [r["position"] for r in encoded] == list(range(len(times)))
+    assert [r["doc_id"] for r in encoded] == [i for _, i in sorted(times)]
