@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import Tally, as_bytes, gather, map_batches, stored, window_hashes
@@ -25,8 +25,8 @@ from marquee.llm.words import Tally, as_bytes, gather, map_batches, stored, wind
 COMMON = 0.002
 #: Counts below this share of a task's words are left out of the references; COMMON is far above it.
 ROUNDING = 0.00002
-#: Languages with the most words that get a reference.
-MAX_LANGUAGES = 200
+#: References that a task keeps at hand.
+REMEMBERED = 200
 #: Characters and words of the reference that are mixed into each document.
 GUARD_CHARS, GUARD_WORDS = 100, 40
 #: Limits of the two distances.
@@ -53,12 +53,18 @@ CLASS_OF_BYTE = _class_of_byte()
 
 
 @dataclass
-class References:
-    """Histograms by language: character classes, and common words with all others last."""
+class Reference:
+    """Histograms of a language: character classes, and common words with all others last."""
 
-    chars: dict[str, np.ndarray]
-    words: dict[str, np.ndarray]
-    common: dict[str, dict[bytes, int]]
+    chars: np.ndarray
+    words: np.ndarray
+    common: dict[bytes, int]
+
+    @classmethod
+    def of(cls, row: dict) -> Reference:
+        chars, counts = np.array(row["chars"], dtype=float), np.array([x["n"] for x in row["common"]], dtype=float)
+        words = np.append(counts, row["size"] - counts.sum()) / row["size"]
+        return cls(chars / chars.sum(), words, {x["word"]: k for k, x in enumerate(row["common"])})
 
 
 def byte_counts(data: bytes) -> np.ndarray:
@@ -106,31 +112,28 @@ class _LanguageCounts(Tally):
         return {name: [r[k] for r in rows] for k, name in enumerate(("lang", "word", "part", "n"))}
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """Histograms of every language over all documents that name it and pass the base rules.
+def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Counts of every language over all documents that name it and pass the base rules.
 
-    If there are very many languages, only the largest get a reference.
+    One row per language: ``ref_lang``, and ``reference`` with its words in all, its
+    character classes and its common words.
     """
     rows = as_bytes(docs.where(F.col(lang_col).isNotNull()), lang_col, text_col)
     counts = gather(rows, _LanguageCounts, "lang string, word binary, part int, n bigint")
     totals = stored(counts.groupBy("lang", "word", "part").agg(F.sum("n").alias("n")), "quality")
-    largest = totals.where((F.col("part") == _TOTAL) & (F.col("n") > 0)).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    words = {r["lang"]: r["n"] for r in largest.collect()}
-    if not words:
-        return References({}, {}, {})
-    of_language = totals.where(F.col("lang").isin(list(words)))
-    chars = {lang: np.zeros(_CLASSES) for lang in words}
-    for r in of_language.where(F.col("part") != _TOTAL).collect():
-        chars[r["lang"]][r["part"]] = r["n"]
-    size = F.create_map(*[F.lit(x) for pair in words.items() for x in pair])[F.col("lang")]
-    common: dict[str, list[tuple[bytes, int]]] = {lang: [] for lang in words}
-    for r in of_language.where(F.col("word").isNotNull() & (F.col("n") >= COMMON * size)).collect():
-        common[r["lang"]].append((bytes(r["word"]), r["n"]))
-    shares = {lang: np.array([n for _, n in found] + [words[lang] - sum(n for _, n in found)]) / words[lang] for lang, found in common.items()}
-    return References(
-        {lang: found / found.sum() for lang, found in chars.items()}, shares,
-        {lang: {word: k for k, (word, _) in enumerate(found)} for lang, found in common.items()},
+
+    def part(k: int) -> Column:
+        return F.coalesce(F.max(F.when(F.col("part") == k, F.col("n"))), F.lit(0))
+
+    languages = totals.where("part is not null").groupBy("lang").agg(part(_TOTAL).alias("size"), F.array(*map(part, range(_CLASSES))).alias("chars"))
+    # At most 1 / COMMON words of a language are common.
+    common = totals.where("word is not null").join(languages.select("lang", "size"), "lang").where(F.col("n") >= COMMON * F.col("size"))
+    common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
+    empty = F.array().cast("array<struct<word:binary,n:bigint>>")
+    whole = languages.join(common, "lang", "left").select(
+        F.col("lang").alias("ref_lang"), F.struct("size", "chars", F.coalesce("common", empty).alias("common")).alias("reference")
     )
+    return stored(whole, "quality")
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -151,7 +154,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 
 def measure_quality(
-    docs: DataFrame, references: References, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, references: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """Counts, distances and verdict for every whole text.
 
@@ -164,29 +167,43 @@ def measure_quality(
     id_type = docs.schema[id_col].dataType.simpleString()
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "char_distance", "word_distance")
 
-    def compare(lang: str, chars: np.ndarray, words: list[bytes]) -> tuple[float, float]:
-        common = references.common[lang]
+    def compare(own: Reference, chars: np.ndarray, words: list[bytes]) -> tuple[float, float]:
+        common = own.common
         found = np.bincount(np.fromiter(map(common.get, words, repeat(len(common))), np.int64, len(words)), minlength=len(common) + 1)
-        return distance(chars, references.chars[lang], GUARD_CHARS), distance(found, references.words[lang], GUARD_WORDS)
+        return distance(chars, own.chars, GUARD_CHARS), distance(found, own.words, GUARD_WORDS)
 
-    def judge(lang: str | None, data: bytes) -> tuple:
+    def judge(own: Reference | None, data: bytes) -> tuple:
         counts, words = byte_counts(data), data.split()
         lines = [x for x in data.split(b"\n") if x.strip()]
         letters = data.lower().split()
-        near = [lang] if lang in references.chars else list(references.chars)
-        away = min((compare(x, char_classes(counts), letters) for x in near), key=sum, default=(0.0, 0.0))
+        away = compare(own, char_classes(counts), letters) if own else (0.0, 0.0)
         characters = int(counts.sum() - counts[0x80:0xC0].sum() - counts[list(SPACES)].sum())
         return len(words), characters, int(counts[list(SYMBOLS)].sum()), len(lines) - len(set(lines)), repeated_words(words), *away
 
     def make():
+        met: dict[str | None, Reference | None] = {None: None}
+
         def work(batch: pa.RecordBatch) -> dict[str, object]:
-            rows = [judge(*x) for x in zip(batch.column("lang").to_pylist(), batch.column("data").to_pylist())]
-            return {"id": batch.column("id")} | {name: [r[k] for r in rows] for k, name in enumerate(names)}
+            rows = []
+            for k, (lang, data) in enumerate(zip(batch.column("ref_lang").to_pylist(), batch.column("data").to_pylist())):
+                if lang not in met:
+                    if len(met) > REMEMBERED:
+                        met.clear()
+                        met[None] = None
+                    met[lang] = Reference.of(batch.column("reference")[k].as_py())
+                rows.append(judge(met[lang], data))
+            return {"id": batch.column("id"), "key": batch.column("key")} | {name: [r[k] for r in rows] for k, name in enumerate(names)}
 
         return work
 
-    schema = f"id {id_type}, " + ", ".join(f"{n} {'double' if 'distance' in n else 'bigint'}" for n in names)
-    measured = map_batches(as_bytes(docs, id_col, text_col, F.col(lang_col).cast("string").alias("lang")), make, schema)
+    schema = f"id {id_type}, key bigint, " + ", ".join(f"{n} {'double' if 'distance' in n else 'bigint'}" for n in names)
+    rows = as_bytes(docs, id_col, text_col, F.col(lang_col).cast("string").alias("lang"), F.monotonically_increasing_id().alias("key"))
+    own = F.col("lang") == F.col("ref_lang")
+    named = map_batches(rows.join(references, own), make, schema)
+    # A document without a language of its own meets every reference, and the closest counts.
+    others = map_batches(rows.join(references, own, "left_anti").join(references, F.lit(True), "left"), make, schema)
+    closest = others.groupBy("key").agg(F.min_by(F.struct("id", *names), F.col("char_distance") + F.col("word_distance")).alias("row"))
+    measured = named.drop("key").unionByName(closest.select("row.*"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     close = (F.col("char_distance") <= MAX_CHAR_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
     return measured.withColumns({"base_failed": failed, "kept": ~failed & close}).withColumnRenamed("id", id_col)

@@ -67,6 +67,18 @@ def test_junk_diverges_from_its_language(documents):
     assert quality.measure_quality(documents([]), quality.language_references(documents([]))).count() == 0
 
 
+def test_every_language_is_judged_by_its_own_reference(documents):
+    # Made-up languages, each with common words of its own; the last has the fewest words.
+    def text(k, n):
+        draw = random.Random(k * 100 + n)
+        return " ".join(f"{draw.choice('abcdefgh')}{chr(97 + k // 26)}{chr(97 + k % 26)}" for _ in range(n))
+
+    texts = [text(k, 60 if k < 209 else 50) for k in range(210)]
+    docs = documents([*texts, text(209, 45)], langs=[f"l{k}" for k in range(210)] + [None])
+    rows = {r["doc_id"]: r for r in quality.measure_quality(docs, quality.language_references(docs)).collect()}
+    assert len(rows) == 211 and all(r["kept"] and r["word_distance"] < 0.2 for r in rows.values())
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.default_ranks()
