@@ -23,8 +23,6 @@ from marquee.llm.words import Tally, as_bytes, gather, map_batches, stored, wind
 
 #: A word is common if it makes up this share of a language's words, or more.
 COMMON = 0.002
-#: Counts below this share of a task's words are left out of the references; COMMON is far above it.
-ROUNDING = 0.00002
 #: References that a task keeps at hand.
 REMEMBERED = 200
 #: Characters and words of the reference that are mixed into each document.
@@ -106,9 +104,8 @@ class _LanguageCounts(Tally):
     def rows(self) -> dict[str, object]:
         rows = [(lang, None, k, int(n)) for lang, found in self.chars.items() for k, n in enumerate(found)]
         for lang, found in self.words.items():
-            total = found.total()
-            rows.append((lang, None, _TOTAL, total))
-            rows += [(lang, word, None, n) for word, n in found.items() if n > ROUNDING * total]
+            rows.append((lang, None, _TOTAL, found.total()))
+            rows += [(lang, word, None, n) for word, n in found.items()]
         return {name: [r[k] for r in rows] for k, name in enumerate(("lang", "word", "part", "n"))}
 
 

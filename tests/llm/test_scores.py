@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -67,6 +68,13 @@ def test_junk_diverges_from_its_language(documents):
     assert quality.measure_quality(documents([]), quality.language_references(documents([]))).count() == 0
 
 
+def test_rare_words_of_a_task_are_counted():
+    tally, text = quality._LanguageCounts(), " ".join(f"w{k}" for k in range(60_000)).encode()
+    tally.add(pa.RecordBatch.from_pydict({"id": ["en"], "data": [text]}))
+    found = tally.rows()
+    assert sum(n for word, n in zip(found["word"], found["n"]) if word) == 60_000
+
+
 def test_every_language_is_judged_by_its_own_reference(documents):
     # Made-up languages, each with common words of its own; the last has the fewest words.
     def text(k, n):
