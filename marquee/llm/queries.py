@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, language_model, mixing, pages, phrases, quality, repeats, sharding, simhash, toxicity
+from marquee.llm import bpe, language_model, mixing, pages, phrases, quality, repeats, sharding, simhash, token_files, toxicity
 from marquee.llm.words import id_hash_mod, read_documents
+from marquee.session import run_dir
 
 SHARDS = 24
 TOXIC = 0.7
@@ -94,3 +95,12 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
     found = pages.extract_text(raw, "page_id", "html", "url")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents into binary files, and describe what is read back from them."""
+    path = f"{run_dir(spark, 'token-files')}/corpus"
+    token_files.write_tokens(read_documents(spark, data_dir), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
