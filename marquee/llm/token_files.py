@@ -19,6 +19,7 @@ import json
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -214,33 +215,45 @@ class TokenBlocks(DataSource):
         return TokenReader(self.options["path"])
 
 
-class WordEncoder(dict):
-    """Words, as the tokenizer sees them, to their ids as packed 32-bit integers.
+class WordEncoder:
+    """Encodes texts word by word, for tokenizers that ignore case and white space.
 
-    For tokenizers that ignore case and white space: the ids of a text are then those of
-    its words. A final punctuation mark after a letter or digit is a word of its own, so
-    that fewer words reach the tokenizer.
+    The ids of a text are then those of its words, and each word has to be encoded only
+    once. A final punctuation mark after a letter or digit counts as a word, so that fewer
+    words reach the tokenizer. Recent words are remembered in two generations; words met
+    again move up into the younger one.
     """
 
-    MOST = 1_500_000
+    GENERATION = 300_000
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
         self.ids_of = encode
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".,;:!?" and word[-2:-1].isalnum():
-            return self[word[:-1]] + self[word[-1:]]
-        ids = np.array(self.ids_of(word.decode("utf-8", "replace")), "<u4").tobytes()
-        if len(word) < 64:
-            if len(self) >= self.MOST:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers."""
+        if len(self.known) > self.GENERATION:
+            self.known, self.older = {}, self.known
         # Special tokens keep their letters; all else is the same in lower case.
-        words = text.split() if b"<|" in text else text.lower().split()
-        return b"".join(map(self.__getitem__, words))
+        texts = [(x if b"<|" in x else x.lower()).split() for x in texts]
+        new = set().union(*texts).difference(self.known)
+        parts = {}
+        for word in new:
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+            else:
+                marked = word[-1:] in b".,;:!?" and word[-2:-1].isalnum()
+                parts[word] = (word[:-1], word[-1:]) if marked else (word,)
+        alone = list({p for own in parts.values() for p in own}.difference(self.known))
+        for word, ids in zip(alone, self.ids_of(alone)):
+            self.known[word] = array("I", ids).tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join([self.known[p] for p in own])
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        for word in [w for w in {*new, *alone} if len(w) > 64]:
+            del self.known[word]
+        return ids
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -253,7 +266,15 @@ def word_encoder(path: str) -> WordEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        _encoders[path] = WordEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+        model = tokenizer.model
+
+        def encode(words: list[bytes]) -> list[list[int]]:
+            # Plain letters reach the model as they are; anything else goes through the whole tokenizer.
+            plain = [w.isalpha() and w.islower() for w in words]
+            others = iter(tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w, p in zip(words, plain) if not p], add_special_tokens=False))
+            return [[t.id for t in model.tokenize(w.decode())] if p else next(others).ids for w, p in zip(words, plain)]
+
+        _encoders[path] = WordEncoder(encode)
     return _encoders[path]
 
 
@@ -274,9 +295,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, id_co
 
     def prepare():
         encode = word_encoder(path_of_tokenizer).encode
-        return lambda batch: {
-            "doc_id": batch.column("id"), "ids": [encode(x) + end for x in batch.column("data").to_pylist()],
-        }
+        return lambda batch: {"doc_id": batch.column("id"), "ids": [ids + end for ids in encode(batch.column("data").to_pylist())]}
 
     rows = as_bytes(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")).withColumn("tie", F.xxhash64("data"))
     ordered = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "data")
