@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from marquee.llm.words import as_bytes, map_batches
+from marquee.llm.phrases import together
+from marquee.llm.words import as_bytes
 from marquee.session import ship_package
 
 MAGIC = b"TOKENS01"
@@ -116,41 +117,39 @@ class Written(WriterCommitMessage):
 
 
 class TokenWriter(DataSourceArrowWriter):
-    """Writes rows of ``doc_id`` and ``ids`` (binary, unsigned 32-bit integers), one file a task."""
+    """Encodes rows of ``doc_id`` and ``data`` (texts as UTF-8) and writes their ids, one file a task."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, tokenizer: str):
+        self.path, self.tokenizer = path, tokenizer
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         files, folder = located(self.path)
-        partition = TaskContext.get().partitionId()
+        partition, encode, end = TaskContext.get().partitionId(), word_encoder(self.tokenizer).encode, array("I", [END]).tobytes()
         name = f"part-{partition:05d}-{uuid.uuid4().hex}.tokens"
         files.create_dir(folder, recursive=True)
-        blocks, lengths, doc_ids, without_id, held = [], [], [], 0, np.empty(0, "<u4")
+        blocks, lengths, doc_ids, without_id, held = array("Q"), array("Q"), array("q"), 0, bytearray()
         with files.open_output_stream(f"{folder}/{name}", compression=None) as out:
             out.write(MAGIC)
 
-            def put(ids: np.ndarray) -> None:
-                for at in range(0, len(ids), BLOCK):
+            def put(size: int) -> None:
+                ids = np.frombuffer(bytes(held[: 4 * size]), "<u4")
+                for at in range(0, size, BLOCK):
                     blocks.append(out.tell())
                     out.write(pack(ids[at : at + BLOCK]))
+                del held[: 4 * size]
 
             for batch in iterator:
-                ids = batch.column("ids")
-                lengths.append(pa.compute.binary_length(ids).to_numpy(zero_copy_only=False).astype("<u8") // 4)
-                doc_ids.append(batch.column("doc_id").fill_null(0).to_numpy().astype("<i8"))
-                without_id += batch.column("doc_id").null_count
-                for k in range(0, len(ids), 1024):
-                    held = np.concatenate([held, *(np.frombuffer(x, "<u4") for x in ids[k : k + 1024].to_pylist())])
-                    if len(held) >= _TOGETHER:
-                        whole = len(held) // BLOCK * BLOCK
-                        put(held[:whole])
-                        held = held[whole:]
-            put(held)
-            lengths, doc_ids = np.concatenate([*lengths, np.empty(0, "<u8")]), np.concatenate([*doc_ids, np.empty(0, "<i8")])
-            footer = np.array(blocks, "<u8").tobytes() + lengths.tobytes() + doc_ids.tobytes()
-            n_ids = int(lengths.sum())
-            out.write(footer + _COUNTS.pack(n_ids, len(lengths), without_id, out.tell()) + MAGIC)
+                ids = batch.column("doc_id")
+                without_id += ids.null_count
+                doc_ids.extend(ids.fill_null(0).to_pylist())
+                for encoded in encode(batch.column("data").to_pylist()):
+                    lengths.append(len(encoded) // 4 + 1)
+                    held += encoded + end
+                    if len(held) >= 4 * _TOGETHER:
+                        put(len(held) // 4 // BLOCK * BLOCK)
+            put(len(held) // 4)
+            footer = b"".join(x.tobytes() for x in (blocks, lengths, doc_ids))
+            out.write(footer + _COUNTS.pack(n_ids := sum(lengths), len(lengths), without_id, out.tell()) + MAGIC)
         return Written(partition, name, n_ids, len(lengths))
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -199,7 +198,7 @@ class TokenReader(DataSourceReader):
 
 
 class TokenBlocks(DataSource):
-    """``token_blocks``: takes doc_id and ids, and gives doc_id, start (ids before it in all files) and ids."""
+    """``token_blocks``: takes doc_id and texts, and gives doc_id, start (ids before it in all files) and ids."""
 
     @classmethod
     def name(cls) -> str:
@@ -209,7 +208,7 @@ class TokenBlocks(DataSource):
         return "doc_id bigint, start bigint, ids binary"
 
     def writer(self, schema, overwrite: bool) -> TokenWriter:
-        return TokenWriter(self.options["path"])
+        return TokenWriter(self.options["path"], self.options["tokenizer"])
 
     def reader(self, schema) -> TokenReader:
         return TokenReader(self.options["path"])
@@ -231,8 +230,12 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as packed 32-bit integers."""
+        for some in together(texts):
+            yield from self._encoded(some)
+
+    def _encoded(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > self.GENERATION:
             self.known, self.older = {}, self.known
         # Special tokens keep their letters; all else is the same in lower case.
@@ -271,8 +274,9 @@ def word_encoder(path: str) -> WordEncoder:
         def encode(words: list[bytes]) -> list[list[int]]:
             # Plain letters reach the model as they are; anything else goes through the whole tokenizer.
             plain = [w.isalpha() and w.islower() for w in words]
-            others = iter(tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w, p in zip(words, plain) if not p], add_special_tokens=False))
-            return [[t.id for t in model.tokenize(w.decode())] if p else next(others).ids for w, p in zip(words, plain)]
+            others = [w.decode("utf-8", "replace") for w, p in zip(words, plain) if not p]
+            ids = (e.ids for k in range(0, len(others), 500) for e in tokenizer.encode_batch_fast(others[k : k + 500], add_special_tokens=False))
+            return [[t.id for t in model.tokenize(w.decode())] if p else next(ids) for w, p in zip(words, plain)]
 
         _encoders[path] = WordEncoder(encode)
     return _encoders[path]
@@ -289,17 +293,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, id_co
     with equal ids follow one another by a hash of their text. ``tokenizer`` is the path of a
     tokenizer file that ignores case and white space, to be found under the same path by every executor.
     """
-    path_of_tokenizer = tokenizer or default_tokenizer()
     _register(docs.sparkSession)
-    end = np.array([END], "<u4").tobytes()
-
-    def prepare():
-        encode = word_encoder(path_of_tokenizer).encode
-        return lambda batch: {"doc_id": batch.column("id"), "ids": [ids + end for ids in encode(batch.column("data").to_pylist())]}
-
-    rows = as_bytes(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")).withColumn("tie", F.xxhash64("data"))
-    ordered = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "data")
-    map_batches(ordered, prepare, "doc_id bigint, ids binary").write.format("token_blocks").mode("append").save(path)
+    rows = as_bytes(docs, id_col, text_col).select(F.col("id").cast("long").alias("doc_id"), "data", F.xxhash64("data").alias("tie"))
+    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "data")
+    ordered.write.format("token_blocks").option("tokenizer", tokenizer or default_tokenizer()).mode("append").save(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
