@@ -223,7 +223,7 @@ class WordEncoder:
     again move up into the younger one.
     """
 
-    GENERATION = 300_000
+    GENERATION = 500_000
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
         self.ids_of = encode
