@@ -1,21 +1,10 @@
 """The hybrid rating model: fitting, scoring, evaluation, serving adjustments and storage.
 
-A prediction on the normalised scale is
-
-    user bias + movie effect + user embedding . movie embedding
-
-* The movie effect blends what the ratings say with a prior learned from the
-  tags: a gradient-boosted tree ensemble maps a movie's scaled tag vector to
-  its expected effect, and a movie with ``n`` training ratings takes
-  ``(sum of its residuals + shrink * prior) / (n + shrink)``. A movie that is
-  only tagged is scored by its prior alone.
-* The embeddings are ALS factors fitted on what the biases leave over.
-
-The trees are fitted on one row per movie (mean residual, weighted by the
-movie's rating count), which is the same squared-error objective as one row
-per rating but grows with the catalogue, not with the ratings. Scoring all
-movies for a user is a product of two factor matrices per block of users,
-not a join of users with movies.
+A prediction on the normalised scale is the product of a user's and a movie's vector, each
+with a bias. A movie's vector is a part of its own plus what a learned, non-linear map makes
+of its tags (see ``marquee.operators.factors``), so a movie that is only tagged is scored by
+its tags alone, for every user in another way. Scoring all movies for a user is a product
+of two matrices per block of users, not a join of users with movies.
 """
 
 from __future__ import annotations
@@ -25,17 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.indexing import asof_next
+from marquee.operators.factors import TagMap, fit_rounds
 from marquee.operators.products import best_products
-
-USER_SHRINK = 10.0   # ratings a user needs before their own mean outweighs the global mean
-MOVIE_SHRINK = 10.0  # ratings a movie needs before its own mean outweighs its tag prior
+from marquee.session import run_dir
+from marquee.sources.store import write_snapshot
 
 
 @dataclass
@@ -49,71 +35,26 @@ class Bundle:
     columns: list[str]
     scaler: DataFrame          # col, tag, mean, std
     features: DataFrame        # movie_id, features (training tag vectors, scaled)
-    user_bias: DataFrame       # user_id, b_user
-    movie_evidence: DataFrame  # movie_id, resid_sum, n
-    movie_effect: DataFrame    # movie_id, effect (vocabulary movies, training tags)
-    user_factors: DataFrame    # user_id, uf
-    movie_factors: DataFrame   # movie_id, mf
-    prior_model: GBTRegressionModel
+    users: DataFrame           # user_id, vector (bias and factors)
+    movies: DataFrame          # movie_id, vector (every movie of the vocabulary, by its training tags)
+    tag_map: TagMap
     rounds: int
     rank: int
     path: str | None = None    # where the bundle was loaded from, if it was
 
 
-def dot(a: str | Column, b: str | Column, width: int) -> Column:
-    """Dot product of two numeric arrays of length ``width``; 0 when either is null.
+def score(user: str, movie: str, rank: int) -> Column:
+    """Both biases and the product of the factors; a missing vector adds nothing.
 
     Written as a sum of element products rather than ``zip_with``/``aggregate``:
     lambda functions are evaluated row by row outside generated code, while
     element access and arithmetic compile into the surrounding stage.
     """
-    x = F.col(a) if isinstance(a, str) else a
-    y = F.col(b) if isinstance(b, str) else b
-    if width == 0:
-        return F.lit(0.0)
-    total = x[0] * y[0]
-    for i in range(1, width):
+    x, y = F.col(user), F.col(movie)
+    total = F.lit(0.0)
+    for i in range(1, rank + 1):
         total = total + x[i] * y[i]
-    return F.coalesce(total, F.lit(0.0))
-
-
-def _movie_table(examples: DataFrame, user_bias: DataFrame) -> DataFrame:
-    """One row per movie: features, mean residual after the user bias, and its rating count."""
-    rows = examples.join(user_bias, "user_id", "left").withColumn(
-        "_res", F.col("label") - F.coalesce("b_user", F.lit(0.0))
-    )
-    agg = rows.groupBy("movie_id").agg(F.sum("_res").alias("resid_sum"), F.count(F.lit(1)).alias("n"))
-    return agg
-
-
-def fit_user_bias(train: DataFrame, shrink: float = USER_SHRINK) -> DataFrame:
-    """Shrunk mean label per user."""
-    return train.groupBy("user_id").agg((F.sum("label") / (F.count(F.lit(1)) + shrink)).alias("b_user"))
-
-
-def prior_frame(evidence: DataFrame, features: DataFrame) -> DataFrame:
-    """Movie-level training rows for the tag prior: mean residual, weight and tag vector."""
-    return evidence.join(features, "movie_id").select(
-        "movie_id", array_to_vector("features").alias("fv"),
-        (F.col("resid_sum") / F.col("n")).alias("target"), F.col("n").cast("double").alias("w"),
-    )
-
-
-def fit_prior(train_movies: DataFrame, rounds: int, seed: int, depth: int = 4) -> GBTRegressionModel:
-    gbt = GBTRegressor(featuresCol="fv", labelCol="target", weightCol="w", maxIter=rounds,
-                       maxDepth=depth, stepSize=0.3, seed=seed, subsamplingRate=1.0)
-    return gbt.fit(train_movies)
-
-
-def prior_history(model: GBTRegressionModel, train_movies: DataFrame, val_movies: DataFrame, run: int = 1) -> DataFrame:
-    """Loss (weighted squared error) and mean absolute error per round on both sides."""
-    spark = train_movies.sparkSession
-    rows = []
-    for split, frame in (("train", train_movies), ("validation", val_movies)):
-        sq = model.evaluateEachIteration(frame, "squared")
-        ab = model.evaluateEachIteration(frame, "absolute")
-        rows += [(run, i + 1, split, float(s), float(a)) for i, (s, a) in enumerate(zip(sq, ab))]
-    return spark.createDataFrame(rows, "run int, iteration int, split string, loss double, mae double")
+    return F.coalesce(x[0], F.lit(0.0)) + F.coalesce(y[0], F.lit(0.0)) + F.coalesce(total, F.lit(0.0))
 
 
 def best_iteration(history: DataFrame, patience: int = 3) -> DataFrame:
@@ -143,94 +84,51 @@ def best_iteration(history: DataFrame, patience: int = 3) -> DataFrame:
     )
 
 
-def movie_effect(evidence: DataFrame, priors: DataFrame, shrink: float = MOVIE_SHRINK) -> DataFrame:
-    """Blend each movie's residual sum with its tag prior: ``(sum + shrink * prior) / (n + shrink)``."""
-    joined = priors.join(evidence, "movie_id", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
-    s = F.coalesce(F.col("resid_sum"), F.lit(0.0))
-    return joined.select("movie_id", ((s + shrink * F.col("prior")) / (n + shrink)).alias("effect"))
-
-
-def priors_for(model: GBTRegressionModel, features: DataFrame) -> DataFrame:
-    """``(movie_id, prior)`` from each movie's scaled tag vector."""
-    fv = features.select("movie_id", array_to_vector("features").alias("fv"))
-    return model.transform(fv).select("movie_id", F.col("prediction").alias("prior"))
-
-
 def fit_rating_model(
     train: DataFrame,
     val: DataFrame,
     features: DataFrame,
-    user_codes: DataFrame,
-    movie_codes: DataFrame,
+    n_tags: int,
     rank: int = 50,
     max_rounds: int = 15,
     patience: int = 3,
     seed: int = 42,
-    als_iter: int = 10,
-    reg: float = 0.1,
 ) -> tuple[dict, DataFrame]:
-    """Fit biases, the tag prior (with early stopping) and the embeddings.
+    """Fit users, movies and tags together, until the validation loss stops falling.
 
-    ``train`` and ``val`` hold examples ``(user_id, movie_id, user_code,
-    movie_code, features, label)``. Returns the fitted parts and the per-round
-    history of the tag prior.
+    ``train`` and ``val`` hold ``(user_id, movie_id, label)``, ``features`` the scaled tag vector of
+    every movie to be scored. A ``weight`` in ``train`` says how much a row counts. Returns the fitted parts of a bundle and the history: loss
+    and mean absolute error per round and split, of the model that the round would serve.
     """
-    user_bias = fit_user_bias(train).cache()
-    evidence = _movie_table(train, user_bias).cache()
-    train_movies = prior_frame(evidence, features).cache()
-    val_movies = prior_frame(_movie_table(val, user_bias), features).cache()
-    full = fit_prior(train_movies, max_rounds, seed)
-    history = prior_history(full, train_movies, val_movies)
-    best = best_iteration(history, patience).first()
-    rounds = int(best["best_iteration"])
-    # Boosting is deterministic here (no subsampling), so refitting with fewer
-    # rounds reproduces the first trees of the longer run.
-    prior_model = full if rounds == max_rounds else fit_prior(train_movies, rounds, seed)
-    effect = movie_effect(evidence, priors_for(prior_model, features))
-    resid = (
-        train.join(user_bias, "user_id", "left").join(effect, "movie_id", "left")
-        .select("user_code", "movie_code",
-                (F.col("label") - F.coalesce("b_user", F.lit(0.0)) - F.coalesce("effect", F.lit(0.0))).alias("r"))
+    spark = train.sparkSession
+    weight = F.col("weight") if "weight" in train.columns else F.lit(1.0)
+    examples = train.select("user_id", "movie_id", "label", weight.alias("weight"), F.lit(False).alias("held")).unionByName(
+        val.select("user_id", "movie_id", "label", F.lit(1.0).alias("weight"), F.lit(True).alias("held")))
+    best, history = fit_rounds(examples, features, n_tags, rank, max_rounds, patience, seed)
+    # Without ratings to learn from, a movie is what its tags say by the final map.
+    rated = best.movies.where("n > 0").select("movie_id", "vector")
+    others = best.tag_map.vectors(features.join(rated, "movie_id", "left_anti"))
+    movies = write_snapshot(rated.unionByName(others), run_dir(spark, "fit_rating_model"), "movies")
+    parts = {"users": best.users, "movies": movies, "tag_map": best.tag_map, "rounds": best.iteration, "rank": rank}
+    return parts, spark.createDataFrame([(1, *row) for row in history], "run int, iteration int, split string, loss double, mae double")
+
+
+def with_current_tags(bundle: Bundle, features: DataFrame) -> DataFrame:
+    """``(movie_id, vector)`` of the vocabulary, moved by what has changed in the tags of ``features``."""
+    now = bundle.tag_map.vectors(features).withColumnRenamed("vector", "_now")
+    trained = bundle.tag_map.vectors(bundle.features).withColumnRenamed("vector", "_then")
+    moved = F.zip_with("vector", F.zip_with("_now", "_then", lambda a, b: a - b), lambda v, d: v + d)
+    return bundle.movies.join(now, "movie_id", "left").join(trained, "movie_id", "left").select(
+        "movie_id", F.when(F.col("_now").isNull() | F.col("_then").isNull(), F.col("vector")).otherwise(moved).alias("vector"))
+
+
+def score_pairs(pairs: DataFrame, bundle: Bundle) -> DataFrame:
+    """``score`` of each (user, movie) pair on the normalised scale; unknown parts contribute 0."""
+    return (
+        pairs.join(bundle.users.withColumnRenamed("vector", "_uv"), "user_id", "left")
+        .join(bundle.movies.withColumnRenamed("vector", "_mv"), "movie_id", "left")
+        .withColumn("score", score("_uv", "_mv", bundle.rank)).drop("_uv", "_mv")
     )
-    als = ALS(rank=rank, maxIter=als_iter, regParam=reg, userCol="user_code", itemCol="movie_code",
-              ratingCol="r", coldStartStrategy="drop", seed=seed, nonnegative=False)
-    fitted = als.fit(resid)
-    uf = fitted.userFactors.select(F.col("id").alias("code"), F.col("features").cast("array<double>").alias("uf"))
-    mf = fitted.itemFactors.select(F.col("id").alias("code"), F.col("features").cast("array<double>").alias("mf"))
-    parts = {
-        "user_bias": user_bias,
-        "movie_evidence": evidence,
-        "movie_effect": effect,
-        "user_factors": uf.join(user_codes, "code").select("user_id", "uf"),
-        "movie_factors": mf.join(movie_codes, "code").select("movie_id", "mf"),
-        "prior_model": prior_model,
-        "rounds": rounds,
-        "rank": rank,
-    }
-    train_movies.unpersist()
-    val_movies.unpersist()
-    return parts, history
-
-
-def score_pairs(pairs: DataFrame, bundle: Bundle, effect: DataFrame | None = None,
-                user_col: str = "user_id", bias_user_col: str | None = None) -> DataFrame:
-    """Normalised score of each (user, movie) pair; unknown parts contribute 0.
-
-    ``user_col`` names the user whose bias and embedding are used (a stand-in
-    for a cold user); ``effect`` overrides the stored movie effects.
-    """
-    eff = effect if effect is not None else bundle.movie_effect
-    ub = bundle.user_bias.withColumnRenamed("user_id", "_bu")
-    uf = bundle.user_factors.withColumnRenamed("user_id", "_fu")
-    scored = (
-        pairs.join(ub, F.col(user_col) == F.col("_bu"), "left")
-        .join(uf, F.col(user_col) == F.col("_fu"), "left")
-        .join(eff, "movie_id", "left")
-        .join(bundle.movie_factors, "movie_id", "left")
-    )
-    score = F.coalesce("b_user", F.lit(0.0)) + F.coalesce("effect", F.lit(0.0)) + dot("uf", "mf", bundle.rank)
-    return scored.withColumn("score", score).drop("_bu", "_fu", "b_user", "uf", "effect", "mf")
 
 
 def denormalize(score: str | Column, mean: float | Column, std: float | Column, lo: float = 0.5, hi: float = 5.0) -> Column:
@@ -284,22 +182,14 @@ def evaluate(predictions: DataFrame, pred: str = "prediction", label: str = "rat
 def top_n_for_users(users: DataFrame, bundle: Bundle, n: int = 5, lo: float = 1.0, hi: float = 5.0) -> DataFrame:
     """Each vocabulary user's ``n`` best movies over the whole movie vocabulary, ties to the lower movie id.
 
-    Bias and effect become two more dimensions of the embeddings, so a score is one
-    dot product.
+    Each side's bias meets a constant of the other, so a score is one dot product.
     """
-    zeros = F.array_repeat(F.lit(0.0), bundle.rank)
-    movies = (
-        bundle.movie_codes.select("movie_id")
-        .join(bundle.movie_effect, "movie_id", "left").join(bundle.movie_factors, "movie_id", "left")
-        .select(F.col("movie_id").alias("id"), F.concat(
-            F.coalesce(F.col("mf").cast("array<double>"), zeros), F.array(F.lit(1.0), F.coalesce("effect", F.lit(0.0)))).alias("vector"))
-    )
-    known = (
-        users.select("user_id").distinct().join(bundle.user_codes.select("user_id"), "user_id")
-        .join(bundle.user_bias, "user_id", "left").join(bundle.user_factors, "user_id", "left")
-        .select(F.col("user_id").alias("id"), F.concat(
-            F.coalesce(F.col("uf").cast("array<double>"), zeros), F.array(F.coalesce("b_user", F.lit(0.0)), F.lit(1.0))).alias("vector"))
-    )
+    factors = F.slice("vector", 2, bundle.rank)
+    movies = bundle.movies.join(bundle.movie_codes.select("movie_id"), "movie_id", "left_semi").select(
+        F.col("movie_id").alias("id"), F.concat(F.array(F.col("vector")[0], F.lit(1.0)), factors).alias("vector"))
+    zeros = F.array_repeat(F.lit(0.0), bundle.rank + 1)
+    known = users.select("user_id").distinct().join(bundle.user_codes.select("user_id"), "user_id").join(bundle.users, "user_id", "left").select(
+        F.col("user_id").alias("id"), F.concat(F.array(F.lit(1.0)), F.coalesce("vector", zeros)).alias("vector"))
     mean, std = float(bundle.mean), float(bundle.std)
     best = best_products(known, movies, n, lambda scores: np.clip(scores * std + mean, lo, hi))
     return best.select(F.col("id").alias("user_id"), "rank", F.col("partner").alias("movie_id"), F.col("value").alias("predicted_rating"))
@@ -362,32 +252,26 @@ def score_network(pairs: DataFrame, user_emb: DataFrame, movie_emb: DataFrame, t
 # ------------------------------------------------------------------ storage
 
 def save_bundle(bundle: Bundle, path: str) -> None:
-    """Write every part as a Parquet table plus the tree model and a small JSON header."""
-    tables = {
-        "user_codes": bundle.user_codes, "movie_codes": bundle.movie_codes, "scaler": bundle.scaler,
-        "features": bundle.features, "user_bias": bundle.user_bias, "movie_evidence": bundle.movie_evidence,
-        "movie_effect": bundle.movie_effect, "user_factors": bundle.user_factors, "movie_factors": bundle.movie_factors,
-    }
+    """Write every part as a Parquet table, and a small JSON header."""
+    spark = bundle.user_codes.sparkSession
+    weights = spark.createDataFrame([(i, w.tolist()) for i, w in enumerate(bundle.tag_map.weights)], "unit int, weights array<double>")
+    tables = {n: getattr(bundle, n) for n in _TABLES} | {"tag_map": weights}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    bundle.prior_model.write().save(f"{path}/prior_model")
     header = {"mean": bundle.mean, "std": bundle.std, "columns": bundle.columns, "rounds": bundle.rounds,
-              "rank": bundle.rank}
-    spark = bundle.user_codes.sparkSession
+              "rank": bundle.rank, "n_tags": bundle.tag_map.n_tags, "seed": bundle.tag_map.seed}
     spark.createDataFrame([(json.dumps(header),)], "header string").write.mode("errorifexists").json(f"{path}/header")
 
 
+_TABLES = ("user_codes", "movie_codes", "scaler", "features", "users", "movies")
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Read a bundle written by ``save_bundle``; nothing is refitted."""
     header = json.loads(spark.read.json(f"{path}/header").first()["header"])
-    t = {n: spark.read.parquet(f"{path}/{n}") for n in (
-        "user_codes", "movie_codes", "scaler", "features", "user_bias", "movie_evidence", "movie_effect",
-        "user_factors", "movie_factors")}
+    weights = spark.read.parquet(f"{path}/tag_map").orderBy("unit").collect()
     return Bundle(
-        user_codes=t["user_codes"], movie_codes=t["movie_codes"], mean=header["mean"], std=header["std"],
-        columns=header["columns"], scaler=t["scaler"], features=t["features"], user_bias=t["user_bias"],
-        movie_evidence=t["movie_evidence"], movie_effect=t["movie_effect"], user_factors=t["user_factors"],
-        movie_factors=t["movie_factors"], prior_model=GBTRegressionModel.load(f"{path}/prior_model"),
+        **{n: spark.read.parquet(f"{path}/{n}") for n in _TABLES}, mean=header["mean"], std=header["std"], columns=header["columns"],
+        tag_map=TagMap(header["n_tags"], header["seed"], np.array([r["weights"] for r in weights])),
         rounds=header["rounds"], rank=header["rank"], path=path,
     )
-

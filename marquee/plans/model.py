@@ -13,21 +13,22 @@ from marquee.operators.products import best_products
 from marquee.operators.ratings import current_ratings
 from marquee.plans.graph import Graph
 from marquee.session import run_dir
+from marquee.sources.store import write_snapshot
 from marquee.sources.tables import Inputs, input_state
 
 MODEL_SEED = 42
 # What a session has trained already, by the state of its input files.
 _TRAINED: dict[tuple, tuple[M.Bundle, str]] = {}
-_EFFECTS: dict[tuple, str] = {}
+_VECTORS: dict[tuple, str] = {}
 
 
 class Features:
-    """Model inputs derived from one folder of raw inputs."""
+    """Model inputs derived from one folder of raw inputs; ``edges`` replaces its rating edges."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, edges: DataFrame | None = None):
         self.g = Graph(spark, data_dir)
         self.inp = self.g.inp
-        self.edges = self.g.edges
+        self.edges = self.g.edges if edges is None else edges
         self._columns: list[str] | None = None
 
     @property
@@ -141,25 +142,30 @@ def assemble_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train(spark: SparkSession, data_dir: str, limit: int = 1_000_000, seed: int = MODEL_SEED):
     """Sample, split, encode, scale, fit; returns (bundle, examples with split, history)."""
     f = Features(spark, data_dir)
-    sample = f.sample(limit)
-    split = FE.split_rows(sample, ["user_id", "movie_id"], 0.2, seed).cache()
-    train_rows = split.filter(F.col("split") == "train")
-    stats_row = FE.rating_stats(train_rows).first()
-    stats = spark.createDataFrame([(stats_row["mean"], stats_row["std"])], "mean double, std double")
+    split = FE.split_rows(f.sample(limit), ["user_id", "movie_id"], 0.2, seed)
+    return fit_examples(f, split, seed)
+
+
+def fit_examples(f: Features, split: DataFrame, seed: int = MODEL_SEED) -> tuple[M.Bundle, DataFrame, DataFrame]:
+    """Fit the model on ``(user_id, movie_id, rating, split)``; returns (bundle, the rows with their label, history).
+
+    Ratings are normalised with the mean and deviation of the training rows. The tables of the bundle are
+    written before anything is scored with them. Training rows may have a ``weight``.
+    """
+    spark = split.sparkSession
+    root = run_dir(spark, "train_rating_model")
+    split = write_snapshot(split.drop("label"), root, "split")
+    stats = FE.rating_stats(split.filter(F.col("split") == "train")).first()
+    mean, std = float(stats["mean"] or 0.0), float(stats["std"] or 1.0)
     features, scaler = f.scaled()
-    features = features.cache()
-    codes = f.codes.cache()
-    examples = FE.assemble_examples(split, codes, features, stats).join(
-        split.select("user_id", "movie_id", "split", "rating"), ["user_id", "movie_id"]
-    ).cache()
-    user_codes = codes.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"), "code")
-    movie_codes = codes.filter(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), "code")
+    features, scaler = write_snapshot(features, root, "features"), write_snapshot(scaler, root, "scaler")
+    codes = write_snapshot(f.codes, root, "codes")
+    coded = lambda kind: codes.filter(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), "code")
+    examples = split.withColumn("label", (F.col("rating") - mean) / std)
     parts, history = M.fit_rating_model(
-        examples.filter(F.col("split") == "train"), examples.filter(F.col("split") == "validation"),
-        features, user_codes, movie_codes, seed=seed,
-    )
-    bundle = M.Bundle(user_codes=user_codes, movie_codes=movie_codes, mean=float(stats_row["mean"]),
-                      std=float(stats_row["std"]), columns=f.columns, scaler=scaler, features=features, **parts)
+        examples.filter(F.col("split") == "train"), examples.filter(F.col("split") == "validation"), features, len(f.columns), seed=seed)
+    bundle = M.Bundle(user_codes=coded("user"), movie_codes=coded("movie"), mean=mean, std=std, columns=f.columns, scaler=scaler,
+                      features=features, **parts)
     return bundle, examples, history
 
 
@@ -207,7 +213,7 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and mean absolute error per round of the tag prior, for train and validation."""
+    """Loss and mean absolute error per round of the whole model, for train and validation."""
     _, _, history = trained_bundle(spark, data_dir)
     return history
 
@@ -291,33 +297,25 @@ def vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
-    """Movie effects recomputed from current catalogue tags with the stored scaling and prior.
+def serving_vectors(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
+    """Movie vectors by current catalogue tags, with the stored scaling and map.
 
     One row per vocabulary movie; materialised once per job since every
     scored pair reads it.
     """
     spark = g.inp.spark
     key = (spark.sparkContext.applicationId, input_state(spark, g.inp.base), bundle.path)
-    if bundle.path is not None and key in _EFFECTS:
-        return spark.read.parquet(_EFFECTS[key])
-    out = f"{run_dir(spark, 'serving_effect')}/effect"
-    _serving_effect(bundle, g, movies).write.parquet(out)
+    if bundle.path is not None and key in _VECTORS:
+        return spark.read.parquet(_VECTORS[key])
+    scaled = FE.apply_scaler(current_tag_vectors(g, bundle.columns, movies), bundle.scaler, bundle.columns)
+    out = f"{run_dir(spark, 'serving_vectors')}/movies"
+    M.with_current_tags(bundle, scaled).write.parquet(out)
     if bundle.path is not None:
-        # A stored bundle and the same catalogue give the same effects: reuse them in this session.
-        _EFFECTS[key] = out
+        # A stored bundle and the same catalogue give the same vectors: reuse them in this session.
+        _VECTORS[key] = out
     return spark.read.parquet(out)
 
 
-def _serving_effect(bundle: M.Bundle, g: Graph, movies: DataFrame) -> DataFrame:
-    raw = current_tag_vectors(g, bundle.columns, movies)
-    scaled = FE.apply_scaler(raw, bundle.scaler, bundle.columns)
-    vocab_scaled = scaled.join(bundle.movie_codes.select("movie_id"), "movie_id", "left_semi")
-    stored = bundle.features.join(vocab_scaled.select("movie_id"), "movie_id", "left_anti")
-    features = vocab_scaled.unionByName(stored)
-    return M.movie_effect(bundle.movie_evidence, M.priors_for(bundle.prior_model, features))
-
-
 def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float = 3.5,
                   edges: DataFrame | None = None) -> DataFrame:
     """Served predictions for (user, movie) pairs: cold mapping, current tags, clip, user bias.
@@ -330,21 +328,18 @@ def predict_pairs(pairs: DataFrame, bundle: M.Bundle, g: Graph, default: float =
     into one row per movie, so the pairs meet each side in a single join.
     """
     edges = edges if edges is not None else g.edges
-    effect = serving_effect(bundle, g, g.inp.movies)
+    vectors = serving_vectors(bundle, g, g.inp.movies)
     users = pairs.select("user_id").distinct()
     mapping = M.map_cold_users(users, bundle.user_codes.select("user_id"))
     per_user = (
-        mapping.join(bundle.user_bias.withColumnRenamed("user_id", "mapped_user_id"), "mapped_user_id", "left")
-        .join(bundle.user_factors.withColumnRenamed("user_id", "mapped_user_id"), "mapped_user_id", "left")
+        mapping.join(bundle.users.select(F.col("user_id").alias("mapped_user_id"), F.col("vector").alias("_uv")), "mapped_user_id", "left")
         .join(M.user_means(edges), "user_id", "left")
-        .select("user_id", F.coalesce("b_user", F.lit(0.0)).alias("b_user"), "uf", "_umean")
-    )
-    per_movie = (
-        bundle.movie_codes.select("movie_id", F.lit(True).alias("in_vocabulary"))
-        .join(effect, "movie_id", "left").join(bundle.movie_factors, "movie_id", "left")
+        .select("user_id", "_uv", "_umean")
     )
+    per_movie = bundle.movie_codes.select("movie_id", F.lit(True).alias("in_vocabulary")).join(
+        vectors.withColumnRenamed("vector", "_mv"), "movie_id", "left")
     joined = pairs.join(per_user, "user_id", "left").join(per_movie, "movie_id", "left")
-    score = F.col("b_user") + F.coalesce("effect", F.lit(0.0)) + M.dot("uf", "mf", bundle.rank)
+    score = M.score("_uv", "_mv", bundle.rank)
     stars = M.denormalize(score, bundle.mean, bundle.std, 0.5, 5.0)
     adjusted = F.when(F.col("_umean").isNull(), stars).otherwise(
         F.least(F.greatest(stars + 0.5 * (F.col("_umean") - 3.5), F.lit(0.5)), F.lit(5.0)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import salt
 from marquee.functions.indexing import dense_index, top_k_per_group
 from marquee.operators import correlation as CORR
+from marquee.operators import factors
 from marquee.operators import graph as G
 from marquee.operators import model as M
 from marquee.operators import recommend as RC
@@ -128,29 +129,37 @@ def test_tag_correlation_matches_numpy(spark):
             assert abs(corr - np.corrcoef(x, y)[0, 1]) < 1e-9
 
 
-def test_model_beats_the_mean_on_planted_data(spark):
+def test_model_learns_what_a_tag_means_to_each_user(spark, monkeypatch):
+    """Half the users like what the other half dislikes, by two tags together: no sum of a user's and a movie's part can say so."""
     rng = np.random.default_rng(7)
-    n_users, n_movies = 200, 60
-    ub, mb = rng.normal(0, 0.5, n_users), rng.normal(0, 0.8, n_movies)
-    feats = rng.normal(0, 1, (n_movies, 4))
-    rows = []
-    for u in range(n_users):
-        for m in rng.choice(n_movies, 15, replace=False):
-            rows.append((u, int(m), u, int(m), float(ub[u] + mb[m] + 0.3 * feats[m, 0] + rng.normal(0, 0.3))))
-    ex = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, user_code int, movie_code int, label double")
-    features = spark.createDataFrame([(m, [float(x) for x in feats[m]]) for m in range(n_movies)], "movie_id bigint, features array<double>")
-    ex = ex.join(features, "movie_id").withColumn("_s", F.when(F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(5)) == 0, "v").otherwise("t"))
-    train, val = ex.filter("_s = 't'"), ex.filter("_s = 'v'")
-    codes_u = ex.select("user_id", F.col("user_code").alias("code")).distinct()
-    codes_m = ex.select("movie_id", F.col("movie_code").alias("code")).distinct()
-    parts, _ = M.fit_rating_model(train, val, features, codes_u, codes_m, rank=4, max_rounds=6)
-    bundle = M.Bundle(user_codes=codes_u, movie_codes=codes_m, mean=0.0, std=1.0, columns=["a", "b", "c", "d"],
-                      scaler=features, features=features, **parts)
-    scored = M.score_pairs(val, bundle)
-    mse = scored.select(F.avg((F.col("score") - F.col("label")) ** 2)).first()[0]
-    base_mean = train.select(F.avg("label")).first()[0]
-    base = val.select(F.avg((F.lit(base_mean) - F.col("label")) ** 2)).first()[0]
-    assert mse < base
+    n_users, n_movies = 300, 400
+    tags = rng.choice([-1.0, 1.0], (n_movies, 4))
+    taste = rng.choice([-1.0, 1.0], n_users)
+    bias = rng.normal(0, 0.3, n_movies)
+    rows = [(u, int(m), float(taste[u] * (tags[m, 0] > 0) * (tags[m, 1] > 0) * 1.5 + bias[m] + rng.normal(0, 0.3)))
+            for u in range(n_users) for m in rng.choice(n_movies, 40, replace=False)]
+    every = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, label double")
+    features = spark.createDataFrame([(m, tags[m].tolist()) for m in range(n_movies)], "movie_id bigint, features array<double>")
+    # A tenth of the movies has no training rating at all, only tags.
+    held = (F.col("movie_id") % 10 == 0) | ((F.col("user_id") + F.col("movie_id")) % 5 == 0)
+    train, val = every.where(~held), every.where(held)
+    monkeypatch.setattr(factors, "FACTOR_RIDGE", 12.0)
+    parts, history = M.fit_rating_model(train, val, features, 4, rank=8, max_rounds=10)
+    bundle = M.Bundle(user_codes=None, movie_codes=None, mean=0.0, std=1.0, columns=[], scaler=None, features=features, **parts)
+    scored = M.score_pairs(val, bundle).toPandas()
+    error = (scored["score"] - scored["label"]) ** 2
+    # The best sum of both parts, fitted on the validation rows themselves.
+    x = np.zeros((len(scored), n_users + n_movies))
+    x[range(len(x)), scored["user_id"]] = x[range(len(x)), n_users + scored["movie_id"]] = 1.0
+    additive = scored["label"] - x @ np.linalg.lstsq(x, scored["label"], rcond=None)[0]
+    assert error.mean() < 0.5 * (additive**2).mean()
+    unseen = scored["movie_id"] % 10 == 0
+    assert error[unseen].mean() < 0.5 * (scored["label"][unseen] ** 2).mean()
+
+    rows = {r.iteration: r.loss for r in history.where("split = 'validation'").collect()}
+    assert rows[parts["rounds"]] == min(rows.values())
+    best = M.best_iteration(history).first()
+    assert best.best_iteration == parts["rounds"] and best.stop_iteration == max(rows)
 
 
 def _feed_parts(spark, data_dir, parts=3):
