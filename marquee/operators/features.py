@@ -120,10 +120,10 @@ def tag_vectors(movies: DataFrame, values: DataFrame, columns: list[str]) -> Dat
 
 def long_form(vectors: DataFrame, columns: list[str], array_col: str, value: str) -> DataFrame:
     """Dense per-movie arrays back to ``(movie_id, col, tag, value)`` rows."""
-    names = F.array(*[F.lit(c) for c in columns])
-    return vectors.select("movie_id", F.posexplode(F.arrays_zip(F.col(array_col).alias("v"), names.alias("t"))).alias("i", "z")).select(
-        "movie_id", (F.col("i") + 1).cast("int").alias("col"), F.col("z.t").alias("tag"), F.col("z.v").alias(value)
-    )
+    # As many names as each array has values; joined as a table, so that the plan does not grow with them.
+    names = vectors.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "_i int, tag string")
+    return vectors.select("movie_id", F.posexplode(array_col).alias("_i", value)).join(F.broadcast(names), "_i").select(
+        "movie_id", (F.col("_i") + 1).cast("int").alias("col"), "tag", value)
 
 
 def fit_scaler(vectors: DataFrame, columns: list[str]) -> DataFrame:
@@ -140,10 +140,13 @@ def apply_scaler(vectors: DataFrame, scaler: DataFrame, columns: list[str]) -> D
     The scaler is a dictionary-sized table, read once into two constant arrays.
     """
     rows = {r["tag"]: (r["mean"], r["std"]) for r in scaler.select("tag", "mean", "std").collect()}
-    means = F.array(*[F.lit(float(rows[c][0])) for c in columns])
-    stds = F.array(*[F.lit(float(rows[c][1])) for c in columns])
-    scaled = F.zip_with(F.zip_with(F.col("raw"), means, lambda v, m: v - m), stds, lambda d, s: d / s)
-    return vectors.select("movie_id", scaled.alias("features"))
+    means, stds = np.array([float(rows[c][0]) for c in columns]), np.array([float(rows[c][1]) for c in columns])
+
+    @F.pandas_udf("array<double>")
+    def scale(raw: pd.Series) -> pd.Series:
+        return pd.Series([(x - means) / stds for x in raw], dtype=object)
+
+    return vectors.select("movie_id", scale("raw").alias("features"))
 
 
 def split_rows(rows: DataFrame, key: list[str], test_size: float = 0.2, seed: int = SPLIT_SEED) -> DataFrame:

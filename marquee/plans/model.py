@@ -146,7 +146,7 @@ def _train(spark: SparkSession, data_dir: str, limit: int = 1_000_000, seed: int
     return fit_examples(f, split, seed)
 
 
-def fit_examples(f: Features, split: DataFrame, seed: int = MODEL_SEED) -> tuple[M.Bundle, DataFrame, DataFrame]:
+def fit_examples(f: Features, split: DataFrame, seed: int = MODEL_SEED, max_rounds: int = 15) -> tuple[M.Bundle, DataFrame, DataFrame]:
     """Fit the model on ``(user_id, movie_id, rating, split)``; returns (bundle, the rows with their label, history).
 
     Ratings are normalised with the mean and deviation of the training rows. The tables of the bundle are
@@ -163,7 +163,8 @@ def fit_examples(f: Features, split: DataFrame, seed: int = MODEL_SEED) -> tuple
     coded = lambda kind: codes.filter(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), "code")
     examples = split.withColumn("label", (F.col("rating") - mean) / std)
     parts, history = M.fit_rating_model(
-        examples.filter(F.col("split") == "train"), examples.filter(F.col("split") == "validation"), features, len(f.columns), seed=seed)
+        examples.filter(F.col("split") == "train"), examples.filter(F.col("split") == "validation"), features, len(f.columns),
+        max_rounds=max_rounds, seed=seed)
     bundle = M.Bundle(user_codes=coded("user"), movie_codes=coded("movie"), mean=mean, std=std, columns=f.columns, scaler=scaler,
                       features=features, **parts)
     return bundle, examples, history
