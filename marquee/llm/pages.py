@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,6 +50,8 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Below this share of stop words in its longer blocks, a page is in a language without a list here.
+LISTED_SHARE = 0.2
 #: Limits of the first pass: characters of a short and of a long block, share of stop words, share of text in links.
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 140, 0.25, 0.33
 
@@ -75,15 +78,18 @@ def blocks(page: str) -> list[Block]:
     """The blocks of a page that have text, in order. Unclosed and stray tags are forgiven."""
     out: list[Block] = []
     pieces: list[str] = []
-    # Open elements: name, whether they are aside, the article they belong to, whether they are links.
-    around: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    # Open elements: name, whether they are aside, the names that say so, the article they belong to, whether they are links.
+    around: list[tuple[str, bool, frozenset[str], int, bool]] = [("", False, frozenset(), 0, False)]
+    named: list[frozenset[str]] = []  # of each block
+    around_main: set[str] = set()
     linked = articles = at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            out.append(Block(text, linked, around[-1][2], around[-1][1]))
+            out.append(Block(text, linked, around[-1][3], around[-1][1]))
+            named.append(around[-1][2])
         pieces.clear()
         linked = 0
 
@@ -92,7 +98,7 @@ def blocks(page: str) -> list[Block]:
         if raw:
             text = html.unescape(raw) if "&" in raw else raw
             pieces.append(text)
-            if around[-1][3]:
+            if around[-1][4]:
                 linked += len(text.strip())
 
     for tag in _TOKEN.finditer(page):
@@ -110,32 +116,63 @@ def blocks(page: str) -> list[Block]:
                 while around.pop()[0] != name:
                     pass
         elif name not in VOID and not (tag[4] or tag[7] or "").endswith("/"):
-            _, aside, part, link = around[-1]
+            _, aside, names, part, link = around[-1]
+            if name == "main":
+                around_main |= names
             if name in ("article", "main") and not part:
                 articles += 1
                 part = articles
-            if not aside:
-                named = {w for x in _NAMES.findall(tag[4] or tag[7] or "") for w in re.split(r"[^a-z]+", "".join(x).lower())}
-                aside = name in ASIDE or bool(named & ASIDE_NAMES) or not part and (name == "header" or bool(named & PAGE_NAMES))
-                aside &= name not in ("html", "body", "article", "main")
-            around.append((name, aside, part, link or name == "a"))
+            if name not in ("html", "body", "article", "main"):
+                aside = aside or name in ASIDE or not part and name == "header"
+                names = names | aside_names(tag[4] or tag[7] or "", ASIDE_NAMES if part else ASIDE_NAMES | PAGE_NAMES)
+            around.append((name, aside, names, part, link or name == "a"))
     write(page[at:])
     close()
+    # A name that only has such a word in it, as no-sidebar or widget-container, may also be that of the page's text.
+    held = Counter()
+    for block, names in zip(out, named):
+        held.update({n: len(block.text) for n in names})
+    half = sum(len(b.text) for b in out) / 2
+    harmless = around_main | {n for n, size in held.items() if size > half and n not in ASIDE_NAMES | PAGE_NAMES}
+    for block, names in zip(out, named):
+        block.aside |= not names <= harmless
     return out
 
 
-def first_label(block: Block) -> bool | None:
-    """Whether a block belongs to the main text, as far as it tells by itself."""
+def aside_names(attributes: str, words: frozenset[str]) -> frozenset[str]:
+    """The classes, ids and roles of an element that have one of the words in them."""
+    found = (n for x in _NAMES.findall(attributes) for n in "".join(x).lower().split())
+    return frozenset(n for n in found if not words.isdisjoint(re.split(r"[^a-z]+", n)))
+
+
+def stop_share(text: str) -> float:
+    words = [w.strip(_SIGNS).lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def first_label(block: Block, listed: bool = True) -> bool | None:
+    """Whether a block belongs to the main text, as far as it tells by itself.
+
+    In a language without a list of stop words (``listed`` is false) the length alone decides; a text
+    with hardly any spaces is long with fewer characters.
+    """
     if block.aside or block.linked > LINK_SHARE * len(block.text):
         return False
     if len(block.text) < SHORT:
         return None
-    words = [w.strip(_SIGNS).lower() for w in block.text.split()]
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+    if not listed:
+        return True if len(block.text) >= (LONG if 15 * block.text.count(" ") > len(block.text) else SHORT) or block.part else None
+    if stop_share(block.text) >= STOP_SHARE:
         return True if len(block.text) >= LONG or block.part else None
     return None
 
 
+def has_list(found: list[Block]) -> bool:
+    """Whether the longer blocks of a page have the stop words of a known language."""
+    long = [b.text for b in found if not b.aside and len(b.text) >= SHORT and b.linked <= LINK_SHARE * len(b.text)]
+    return not long or stop_share(" ".join(long)) >= LISTED_SHARE
+
+
 def main_text(page: str) -> str:
     """The blocks of the main text, parted by an empty line; empty if there are none.
 
@@ -144,7 +181,9 @@ def main_text(page: str) -> str:
     inside an article, and does not outside.
     """
     found = blocks(page)
-    labels = [first_label(b) for b in found]
+    listed = has_list(found)
+    first = [first_label(b, listed) for b in found]
+    labels = list(first)
     for part in {b.part for b in found}:
         own = [k for k, b in enumerate(found) if b.part == part and not b.aside]
         decided = [k for k in own if labels[k] is not None]
@@ -155,7 +194,7 @@ def main_text(page: str) -> str:
             near = decided[max(place - 1, 0) : place + 1]
             # Of two neighbours as near, or with one of each kind inside an article, the main text wins.
             nearest = min((abs(x - k) for x in near), default=0)
-            labels[k] = any(first_label(found[x]) for x in near if part or abs(x - k) == nearest) if near else part > 0
+            labels[k] = any(first[x] for x in near if part or abs(x - k) == nearest) if near else part > 0
     inside = any(x and b.part for x, b in zip(labels, found))
     return "\n\n".join(b.text for x, b in zip(labels, found) if x and (b.part or not inside))
 

@@ -163,6 +163,23 @@ def test_text_after_elements_without_text_is_kept(tag):
     assert pages.main_text(f"<article><p>{STORY}</p>{tag}<p>{STORY}</p></article>") == f"{STORY}\n\n{STORY}"
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="elementor-widget-container">{}</div>', '<div class="site no-sidebar"><main><article>{}</article></main></div>',
+    '<div class="post social-enabled">{}</div>', '<div id="sidebar"><main>{}</main></div>'])
+def test_names_of_containers_do_not_hide_the_article(around):
+    rest = f'<div class="comments"><p>{STORY}</p></div><div class="cookie-notice">{STORY}</div><ul class="nav-menu"><li>Home</li></ul>'
+    assert pages.main_text(f"<body>{around.format(f'<p>{STORY} {STORY}</p>' * 2)}{rest}</body>") == "\n\n".join([f"{STORY} {STORY}"] * 2)
+
+
+@pytest.mark.parametrize("text", [
+    "Старый дом у реки принадлежал семье уже много лет, и никто из них никогда там не жил, хотя все знали дорогу к нему и помнили запах яблок.",
+    "La vecchia casa vicino al fiume apparteneva alla famiglia da molti anni, ma nessuno di loro vi aveva mai abitato, anche se tutti conoscevano la strada.",
+    "河边的老房子多年来一直属于这个家庭，但他们中没有人曾经住在那里，虽然大家都知道通往它的路，也记得苹果的气味和花园里的阳光以及冬天的雪和夏天的雨声还有远处的钟声。"])
+def test_languages_without_stop_words_keep_their_text(text):
+    page = f"<body><nav><a href='x'>{text}</a></nav><div><p>{text}</p><p>{text}{text}</p></div><footer>{text}</footer></body>"
+    assert pages.main_text(page) == f"{text}\n\n{text}{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "u"), (2, "", None), (3, PAGE, "u"), (3, PAGE, "u"), (4, "<", "u"), (5, "</p></div>" * 500, "u")]
     got = pages.extract_text(spark.createDataFrame(rows, "page_id bigint, html string, text string"), "page_id", "html").collect()
