@@ -1,7 +1,8 @@
 """Streaming jobs over the live feeds of a data folder, each with its own checkpoint.
 
 A job keeps its checkpoint and state in one folder per feed. Called again, it
-goes on with the files that have landed since, and returns the state so far.
+goes on with the files that have landed since, and returns the state so far for the
+users and movies that exist now. It starts anew when earlier files of the feed have changed.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def stream_interactions(spark: SparkSession, data_dir: str, state_dir: str | Non
     """The interaction feed, read as a stream, applied to rating, feedback and quality edges."""
     inp = Inputs(spark, data_dir)
     users = G.known_users(inp.ratings, inp.tags)
-    return L.stream_interactions(spark, table_path(data_dir, "interactions"), users, inp.movies,
-                                 state_dir or feed_dir(spark, "stream_interactions", data_dir))
+    source = table_path(data_dir, "interactions")
+    state = L.resumable_dir(spark, state_dir or feed_dir(spark, "stream_interactions", data_dir), source)
+    return L.stream_interactions(spark, source, users, inp.movies, state)
 
 
 def stream_feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def stream_feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_payloads(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed rating payloads applied to the rating edges of known users and movies."""
     inp = Inputs(spark, data_dir)
-    live = L.stream_rating_payloads(spark, table_path(data_dir, "rating_payloads"), G.known_users(inp.ratings),
-                                    inp.movies,
-                                    state_dir or feed_dir(spark, "stream_rating_payloads", data_dir))
+    source = table_path(data_dir, "rating_payloads")
+    state = L.resumable_dir(spark, state_dir or feed_dir(spark, "stream_rating_payloads", data_dir), source)
+    live = L.stream_rating_payloads(spark, source, G.known_users(inp.ratings), inp.movies, state)
     return G.apply_live_ratings(current_ratings(inp.ratings), live)

@@ -60,6 +60,34 @@ def read_snapshots(spark: SparkSession, state_root: str, empty: DataFrame, until
     return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
 
+def resumable_dir(spark: SparkSession, work_dir: str, source: str) -> str:
+    """The folder whose progress belongs to the files of ``source`` as they are now.
+
+    A feed grows by new files. When a file that was there before has changed or gone, what was
+    read from it no longer holds, and a new folder inside ``work_dir`` begins from the first file.
+    """
+    fs, path = _fs(spark, source)
+    files, found = fs.listFiles(path, True), set()
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] not in "._":
+            found.add(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    count = 0
+    while True:
+        folder = f"{work_dir}/again-{count}" if count else work_dir
+        own, seen = _fs(spark, f"{folder}/feed")
+        if not own.exists(seen):
+            break
+        lines = spark.read.text(f"{folder}/feed").collect()
+        if {r["value"] for r in lines} <= found:
+            break
+        count += 1
+    out = own.create(seen, True)
+    out.write(bytearray("\n".join(sorted(found)), "utf-8"))
+    out.close()
+    return folder
+
+
 def run_keyed_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -136,33 +164,36 @@ INTERACTION_STATE = (
 )
 
 
-def interaction_events(users: DataFrame, movies: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Keep rating, feedback and quality events of known users and movies, with their value."""
-    def prepare(batch: DataFrame) -> DataFrame:
-        known = (
-            batch.filter(F.col("kind").isin(*INTERACTION_KINDS))
-            .join(users, "user_id", "left_semi")
-            .join(movies.select("movie_id"), "movie_id", "left_semi")
-        )
-        return known.select(
-            "kind", "user_id", "movie_id",
-            F.when(F.col("kind") == "rating", F.col("rating")).alias("value_double"),
-            F.when(F.col("kind") == "feedback", F.col("feedback_type")).alias("value_text"),
-            F.when(F.col("kind") == "quality", F.col("quality")).alias("value_int"),
-            "ts", "event_id",
-        )
-    return prepare
+def interaction_events(batch: DataFrame) -> DataFrame:
+    """Rating, feedback and quality events with their value."""
+    return batch.filter(F.col("kind").isin(*INTERACTION_KINDS)).select(
+        "kind", "user_id", "movie_id",
+        F.when(F.col("kind") == "rating", F.col("rating")).alias("value_double"),
+        F.when(F.col("kind") == "feedback", F.col("feedback_type")).alias("value_text"),
+        F.when(F.col("kind") == "quality", F.col("quality")).alias("value_int"),
+        "ts", "event_id",
+    )
+
+
+def of_known(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rows whose user and movie exist.
+
+    Applied when a state is read, not when an event arrives: an event that comes before
+    its user or movie counts as soon as both are there.
+    """
+    return rows.join(users, "user_id", "left_semi").join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def stream_interactions(spark: SparkSession, source: str, users: DataFrame, movies: DataFrame, work_dir: str,
                         max_files: int | None = None, once: bool = False) -> DataFrame:
     """Apply the interaction feed to the rating, feedback and quality edges; returns the edges."""
     empty = spark.createDataFrame([], INTERACTION_STATE)
-    return run_keyed_stream(
-        spark, interaction_stream(spark, source, max_files), interaction_events(users, movies),
+    state = run_keyed_stream(
+        spark, interaction_stream(spark, source, max_files), interaction_events,
         ["kind", "user_id", "movie_id"], ["ts", "event_id"],
         ["value_double", "value_text", "value_int"], empty, work_dir, once,
-    ).select("kind", "user_id", "movie_id", "value_double", "value_text", "value_int", "ts", "event_id")
+    )
+    return of_known(state, users, movies).select("kind", "user_id", "movie_id", "value_double", "value_text", "value_int", "ts", "event_id")
 
 
 LIVE_RATING_STATE = "user_id bigint, movie_id bigint, received_at timestamp_ntz, payload_id bigint, rating double"
@@ -177,7 +208,7 @@ def stream_rating_payloads(spark: SparkSession, source: str, users: DataFrame, m
     """
     def prepare(batch: DataFrame) -> DataFrame:
         entries, _ = P.parse_rating_payloads(batch)
-        return entries.join(users, "user_id", "left_semi").join(movies.select("movie_id"), "movie_id", "left_semi")
+        return entries
 
     def rejected(batch: DataFrame, batch_id: int) -> None:
         _, bad = P.parse_rating_payloads(batch)
@@ -188,4 +219,4 @@ def stream_rating_payloads(spark: SparkSession, source: str, users: DataFrame, m
         spark, payload_stream(spark, source, max_files), prepare,
         ["user_id", "movie_id"], ["received_at", "payload_id"], ["rating"], empty, work_dir, once, rejected,
     )
-    return state.select("user_id", "movie_id", "rating", F.col("received_at").alias("ts"))
+    return of_known(state, users, movies).select("user_id", "movie_id", "rating", F.col("received_at").alias("ts"))

@@ -174,7 +174,7 @@ def _feed_parts(spark, data_dir, parts=3):
 def _batch_edges(spark, data_dir):
     inp = Inputs(spark, data_dir)
     users = G.known_users(inp.ratings, inp.tags)
-    events = L.interaction_events(users, inp.movies)(inp.interactions)
+    events = L.of_known(L.interaction_events(inp.interactions), users, inp.movies)
     return G.last_per_key(events, ["kind", "user_id", "movie_id"], ["ts", "event_id"],
                           ["value_double", "value_text", "value_int", "ts", "event_id"]), users, inp.movies
 

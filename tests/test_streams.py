@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import streams
@@ -54,3 +55,24 @@ def test_payloads_resume(spark, sf001, tmp_path):
     assert last.filter("source = 'live'").count() > 0
     assert sorted(map(tuple, last.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert whole.groupBy("user_id", "movie_id").count().filter("count > 1").count() == 0
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("job, feed", [(streams.stream_interactions, "interactions"), (streams.stream_rating_payloads, "rating_payloads")])
+def test_results_follow_the_tables(spark, sf001, tmp_path, job, feed):
+    """Movies that arrive after the events that name them, and a feed file that is replaced."""
+    data, inp = str(tmp_path / "data"), Inputs(spark, sf001)
+    for name in ("ratings", "tags", feed):
+        inp.table(name).coalesce(1).write.parquet(f"{data}/{name}.parquet")
+    inp.movies.where("movie_id % 2 = 0").write.parquet(f"{data}/movies.parquet")
+    half = rows_of(job(spark, data, str(tmp_path / "state")))
+    inp.movies.where("movie_id % 2 <> 0").write.mode("append").parquet(f"{data}/movies.parquet")
+    whole = rows_of(job(spark, data, str(tmp_path / "state")))
+    assert whole == rows_of(job(spark, sf001, str(tmp_path / "other"))) and whole != half
+    key = inp.table(feed).columns[0]
+    inp.table(feed).where(F.col(key) % 3 == 0).coalesce(1).write.mode("overwrite").parquet(f"{data}/{feed}.parquet")
+    replaced = rows_of(job(spark, data, str(tmp_path / "state")))
+    assert replaced == rows_of(job(spark, data, str(tmp_path / "fresh"))) and replaced != whole
