@@ -14,13 +14,13 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import salt
 from marquee.functions.indexing import dense_index, top_k_per_group
 from marquee.operators import correlation as CORR
 from marquee.operators import factors
 from marquee.operators import graph as G
 from marquee.operators import model as M
 from marquee.operators import recommend as RC
+from marquee.operators.draws import permuted
 from marquee.plans import model as PM
 from marquee.sources.tables import Inputs, table_path
 from marquee.streaming import live as L
@@ -63,29 +63,49 @@ def _catalogue(spark, n_movies=300, n_users=40, seed=5):
     return mdf, edf
 
 
-def test_candidates_match_brute_force(spark):
+def test_candidates_are_a_slice_of_an_order_of_the_users_own(spark):
     movies, edges = _catalogue(spark)
     users = RC.draw_offsets(edges.select("user_id").distinct().unionByName(
-        spark.createDataFrame([(999,)], "user_id bigint")))
+        spark.createDataFrame([(999,), (1000,)], "user_id bigint")))
     preferred = RC.preferred_genres(edges, movies, users)
     got = RC.candidates(users, movies, edges, preferred, n=50).collect()
+    whole = RC.candidates(users.withColumn("offset", F.lit(0)), movies, edges, preferred, n=400).collect()
 
-    lists = RC.ranked_lists(movies).filter(F.col("list") == RC.OVERALL).select("cohort", "movie_id", "genres", "_r").collect()
-    by_cohort: dict[int, list] = {}
-    for r in lists:
-        by_cohort.setdefault(r.cohort, []).append(r)
-    info = users.join(preferred, "user_id").withColumn("cohort", salt(["user_id"], RC.COHORTS)).collect()
+    liked = {r.user_id: set(r.preferred) for r in preferred.collect()}
+    genres = {r.movie_id: set((r.genres or "").split("|")) for r in movies.collect()}
     rated: dict[int, set] = {}
     for r in edges.collect():
         rated.setdefault(r.user_id, set()).add(r.movie_id)
-    expected = set()
-    for u in info:
-        pool = [r for r in by_cohort[u.cohort] if r.movie_id not in rated.get(u.user_id, set())]
-        tier = {r.movie_id: 2 if set(r.genres) & set(u.preferred) else 1 for r in pool}
-        ordered = sorted(pool, key=lambda r: (-tier[r.movie_id], r._r, r.movie_id))
-        for pos, r in enumerate(ordered[u.offset:u.offset + 50], start=u.offset + 1):
-            expected.add((u.user_id, r.movie_id, tier[r.movie_id], pos))
-    assert {(r.user_id, r.movie_id, r.tier, r.position) for r in got} == expected
+    orders = {}
+    for u, offset in [(r.user_id, r.offset) for r in users.collect()]:
+        order = sorted((r for r in whole if r.user_id == u), key=lambda r: r.position)
+        assert [r.position for r in order] == list(range(1, len(order) + 1))
+        assert sorted(r.movie_id for r in order) == sorted(set(genres) - rated.get(u, set()))
+        assert [r.tier for r in order] == sorted((2 if genres[r.movie_id] & liked[u] else 1 for r in order), reverse=True)
+        assert all((r.tier == 2) == bool(genres[r.movie_id] & liked[u]) for r in order)
+        part = {(r.movie_id, r.tier, r.position) for r in got if r.user_id == u}
+        assert part == {(r.movie_id, r.tier, r.position) for r in order[offset:offset + 50]}
+        orders[u] = [r.movie_id for r in order]
+    assert orders[999] != orders[1000] and sorted(orders[999]) == sorted(orders[1000])
+
+
+def test_keyed_permutations_are_permutations_and_even():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 3, 4, 5, 17, 64, 1000):
+        key = rng.integers(0, 1 << 63, dtype=np.uint64)
+        out = permuted(np.full(size, key), np.arange(size), np.full(size, size))
+        assert sorted(out) == list(range(size))
+    keys = rng.integers(0, 1 << 63, 60_000, dtype=np.uint64)
+    for at in (0, 7):
+        seen = np.bincount(permuted(keys, np.full(len(keys), at), np.full(len(keys), 30)), minlength=30)
+        assert abs(seen - 2000).max() < 250  # over five standard deviations
+
+
+def test_candidates_of_an_empty_catalogue(spark):
+    movies, edges = _catalogue(spark)
+    users = RC.draw_offsets(spark.createDataFrame([(1,), (7,)], "user_id bigint"))
+    none = movies.limit(0)
+    assert RC.candidates(users, none, edges, RC.preferred_genres(edges, none, users)).count() == 0
 
 
 def test_top_n_equals_scoring_every_pair(spark, sf001):
