@@ -4,12 +4,15 @@ Every word belongs to a class. A text's probability is the product, over its
 words and an end mark, of two parts: how likely the word's class follows the
 class before, and how likely the class emits the word.
 
-* The most frequent words are types of their own; all others share a type by
-  their ending. Exchange clustering moves one type at a time to the class that
-  most raises the likelihood of all training bigrams, until none moves. It works
-  on counts of pairs of types, of which there are at most ``TYPES`` squared.
-* Emission counts cover every word of the training texts. Frequent words are
-  looked up within the tasks; the rare rest is joined with the count table.
+* Exchange clustering first moves the most frequent words, and groups of all others
+  by their ending, one at a time to the class that most raises the likelihood of all
+  training bigrams. It works on counts of pairs of such types, at most ``TYPES`` squared.
+* Then every word leaves its ending's group for the class that best explains the
+  classes before and after it: first the words that tasks look up, then, given
+  those, all others. The counts are grouped by word on Spark.
+* Classes and counts of all training words are a table. Frequent words are looked up
+  within the tasks; the rare rest is joined with it. Only words never seen in
+  training take the class of their ending.
 * Counts are discounted, and what that frees goes to words never seen; class
   transitions are smoothed with the share of each class.
 """
@@ -17,9 +20,9 @@ class before, and how likely the class emits the word.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from heapq import nsmallest
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +45,14 @@ SMOOTHING = 20.0
 
 
 class TypeOf(dict):
-    """Words to their types; the words met first are remembered."""
+    """Words to their numbers, and all others to one of their ending, from ``first``; the words met first are remembered."""
+
+    def __init__(self, numbers: dict[bytes, int], first: int):
+        super().__init__(numbers)
+        self.first = first
 
     def __missing__(self, word: bytes) -> int:
-        found = FREQUENT + zlib.crc32(word.rstrip(b".,;:!?")[-3:]) % ENDINGS
+        found = self.first + zlib.crc32(word.rstrip(b".,;:!?")[-3:]) % ENDINGS
         if len(self) < 400_000:
             self[word] = found
         return found
@@ -77,7 +84,7 @@ class _Pairs(Tally):
     """How often one type follows another."""
 
     def __init__(self, types: dict[bytes, int]):
-        self.types, self.found = TypeOf(types), np.zeros(TYPES * TYPES, dtype=np.int64)
+        self.types, self.found = TypeOf(types, FREQUENT), np.zeros(TYPES * TYPES, dtype=np.int64)
 
     def add(self, batch: pa.RecordBatch) -> None:
         # A text begins after the end of another, so the texts of a batch are one sequence.
@@ -92,24 +99,6 @@ class _Pairs(Tally):
         return {"pair": some.astype(np.int32), "n": self.found[some]}
 
 
-class _TypeSizes(Tally):
-    """Words and tokens of each type."""
-
-    def __init__(self, types: dict[bytes, int]):
-        self.types, self.words, self.tokens = TypeOf(types), np.zeros(TYPES), np.zeros(TYPES)
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        at = self.types.of(batch.column("data").to_pylist())
-        self.words += np.bincount(at, minlength=TYPES)
-        self.tokens += np.bincount(at, weights=batch.column("n").to_numpy(), minlength=TYPES)
-
-    def __len__(self) -> int:
-        return 0
-
-    def rows(self) -> dict[str, object]:
-        return {"type": np.arange(TYPES, dtype=np.int32), "words": self.words.astype(np.int64), "tokens": self.tokens.astype(np.int64)}
-
-
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.ndarray:
     """A class for each type such that classes predict one another as well as exchanges can make them."""
     def plogp(x: np.ndarray) -> np.ndarray:
@@ -152,15 +141,46 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.
     return own
 
 
+def neighbours(classes: np.ndarray) -> np.ndarray:
+    """The class before each token and, from ``CLASSES`` on, the one after it: two columns."""
+    return np.stack([np.roll(classes, 1), CLASSES + np.roll(classes, -1)], axis=1)
+
+
+def place(found: DataFrame, joint: np.ndarray, key: str) -> DataFrame:
+    """The class that best explains each word's neighbours.
+
+    ``found`` has the word's ``key``, ``near`` (a neighbour's class, as ``neighbours``
+    numbers them) and ``n``; ``joint`` counts how often one class follows another.
+    """
+    follows = np.log((joint + 0.1) / (joint.sum(1, keepdims=True) + 0.1 * CLASSES))
+    # A word's own share in a class falls with the size of the class; it counts once per token, as does each side.
+    gain = np.concatenate([follows - np.log(joint.sum(0) + 1), follows.T])
+    kind = found.schema[key].dataType.simpleString()
+    # A word has at most two entries for each class.
+    lists = found.groupBy(key, "near").agg(F.sum("n").alias("n")).groupBy(key).agg(F.collect_list(F.struct("near", "n")).alias("data"))
+
+    def make():
+        def work(batch: pa.RecordBatch) -> dict[str, object]:
+            near = batch.column("data")
+            flat = near.flatten()
+            row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+            counts = np.zeros((len(near), 2 * CLASSES))
+            counts[row, flat.field("near").to_numpy()] = flat.field("n").to_numpy()
+            return {key: batch.column(key), "class": (counts @ gain).argmax(axis=1).astype(np.int32)}
+
+        return work
+
+    return map_batches(lists, make, f"{key} {kind}, class int")
+
+
 @dataclass
 class ClassModel:
-    """Base-10 logarithms throughout. ``counts`` has every training word with its count."""
+    """Base-10 logarithms throughout. ``counts`` has every training word with its count and class."""
 
     counts: DataFrame
     n_tokens: int
     n_words: int
-    types: dict[bytes, int]
-    class_of: np.ndarray
+    class_of: np.ndarray  # of the words in ``frequent``, in their order, then of each ending
     transitions: np.ndarray  # class before, class
     emitted: np.ndarray  # tokens of each class
     unseen: np.ndarray  # share, in tokens, that each class keeps for unseen words
@@ -184,26 +204,80 @@ def fit_class_model(texts: DataFrame, text_col: str = "text") -> ClassModel:
     looked_up = counts.where(step >= (int(kept.min()) if len(kept) else 1 << 20)).toPandas()
     frequent = dict(zip(map(bytes, looked_up["word"]), looked_up["n"].tolist()))
     del looked_up
-    types = {w: k for k, (w, _) in enumerate(nsmallest(FREQUENT, frequent.items(), key=lambda x: (-x[1], x[0])))}
+    frequent = dict(sorted(frequent.items(), key=lambda x: (-x[1], x[0])))
+    types = {w: k for k, w in enumerate(islice(frequent, FREQUENT))}
 
     found = gather(data, lambda: _Pairs(types), "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(TYPES * TYPES)
     pairs[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
-    own = exchange(pairs.reshape(TYPES, TYPES))
+    pairs = pairs.reshape(TYPES, TYPES)
+    own = exchange(pairs)
     member = np.eye(CLASSES)[own]
-    joint = member.T @ pairs.reshape(TYPES, TYPES) @ member
 
-    of_type = gather(counts.select("n", F.col("word").alias("data")), lambda: _TypeSizes(types), "type int, words bigint, tokens bigint")
-    by_type = of_type.groupBy("type").agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).toPandas().sort_values("type")
-    words, emitted = (member.T @ (by_type[c].to_numpy(dtype=float) if len(by_type) else np.zeros(TYPES)) for c in ("words", "tokens"))
+    # Words that are looked up: all but the types of their own are placed by their neighbours.
+    spark, known = texts.sparkSession, len(frequent)
+    shared = spark.sparkContext.broadcast(list(frequent))
+    numbers = lambda: TypeOf({w: k for k, w in enumerate(shared.value)}, known)
+    endings = own[FREQUENT:]
+    ending_of = TypeOf({}, 0)
+    class_of = np.concatenate([own[: len(types)], endings[ending_of.of(list(islice(frequent, len(types), None)))], endings])
+    if known > len(types):
+        near = map_batches(data, lambda: _near_known(numbers(), class_of, len(types), known), "word int, near int, n bigint")
+        placed = place(near, member.T @ pairs @ member, "word").toPandas()
+        class_of[placed["word"].to_numpy()] = placed["class"]
+
+    # All others are placed given those. The rows without a word count how classes follow one another.
+    near = stored(
+        map_batches(data, lambda: _near_rare(numbers(), class_of, known), "word binary, near int, n bigint")
+        .groupBy("word", "near").agg(F.sum("n").alias("n")), "language-model",
+    )
+    follows = near.where("word is null").toPandas()
+    joint = np.zeros(CLASSES * CLASSES)
+    joint[follows["near"].to_numpy(dtype=np.int64)] = follows["n"]
+    joint = joint.reshape(CLASSES, CLASSES)
+    looked_up = spark.createDataFrame(pa.table({"word": pa.array(frequent, pa.binary()), "class": pa.array(class_of[:known], pa.int32())}))
+    classes = place(near.where("word is not null"), joint, "word").unionByName(looked_up)
+    counts = stored(counts.join(classes, "word"), "language-model")
+
+    sizes_of = counts.groupBy("class").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).toPandas()
+    words, emitted = np.zeros(CLASSES), np.zeros(CLASSES)
+    words[sizes_of["class"].to_numpy(dtype=np.int64)], emitted[sizes_of["class"].to_numpy(dtype=np.int64)] = sizes_of["words"], sizes_of["tokens"]
     share = (emitted + 1) / (emitted.sum() + CLASSES)
     transitions = (joint + SMOOTHING * share) / (joint.sum(1, keepdims=True) + SMOOTHING)
     return ClassModel(
-        counts, int(sizes["tokens"].sum()), int(sizes["words"].sum()), types, own, np.log10(transitions),
+        counts, int(sizes["tokens"].sum()), int(sizes["words"].sum()), class_of, np.log10(transitions),
         emitted + 1, discount * words + 1, discount, frequent,
     )
 
 
+def _near_known(numbers: TypeOf, class_of: np.ndarray, first: int, known: int):
+    """Counts of the neighbours' classes of the words from ``first`` to ``known``."""
+    def work(batch: pa.RecordBatch) -> dict[str, object]:
+        at = numbers.of([w for data in batch.column("data").to_pylist() for w in tokens(data)])
+        mine = (at >= first) & (at < known)
+        codes, n = np.unique(at[mine, None] * (2 * CLASSES) + neighbours(class_of[at])[mine], return_counts=True)
+        return {"word": (codes // (2 * CLASSES)).astype(np.int32), "near": (codes % (2 * CLASSES)).astype(np.int32), "n": n}
+
+    return work
+
+
+def _near_rare(numbers: TypeOf, class_of: np.ndarray, known: int):
+    """The neighbours' classes of words that are not looked up, and, without a word, counts of pairs of classes."""
+    def work(batch: pa.RecordBatch) -> dict[str, object]:
+        words = [w for data in batch.column("data").to_pylist() for w in tokens(data)]
+        at = numbers.of(words)
+        classes = class_of[at]
+        pairs = np.bincount(np.roll(classes, 1) * CLASSES + classes, minlength=CLASSES * CLASSES)
+        some, rare = np.flatnonzero(pairs), np.flatnonzero(at >= known)
+        return {
+            "word": [None] * len(some) + [words[k] for k in rare for _ in range(2)],
+            "near": np.concatenate([some, neighbours(classes)[rare].ravel()]).astype(np.int32),
+            "n": np.concatenate([pairs[some], np.ones(2 * len(rare), dtype=np.int64)]),
+        }
+
+    return work
+
+
 def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text.
 
@@ -213,52 +287,69 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     alone. Rows with equal ids are scored each for itself.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    words = list(model.frequent)
-    known = np.array([model.frequent[w] for w in words], dtype=float)
-    spark = docs.sparkSession
+    known = np.array(list(model.frequent.values()), dtype=float)
+    rest = len(known)
     # The counts end with a place for words that are not looked up; they are joined below.
-    shared = spark.sparkContext.broadcast((words, np.append(np.log10(known + ADDED), 0.0), np.append(np.log10(known - model.discount), 0.0)))
-    types, own, transitions = model.types, model.class_of, model.transitions
-    mass, unseen = np.log10(model.emitted), np.log10(model.unseen)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (list(model.frequent), np.append(np.log10(known + ADDED), 0.0), np.append(np.log10(known - model.discount), 0.0))
+    )
+    own, transitions = model.class_of, model.transitions
+    mass, unseen, discount = np.log10(model.emitted), np.log10(model.unseen), model.discount
 
-    def make():
+    def look_up():
         names, base, emission = shared.value
-        places, type_of, rest = dict(zip(names, range(len(names)))), TypeOf(types), len(names)
+        number_of = TypeOf({w: k for k, w in enumerate(names)}, rest)
 
         def work(batch: pa.RecordBatch) -> dict[str, object]:
             rows = []
             for key, name, data in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "data"))):
                 text = tokens(data)
-                classes = own[type_of.of(text)]
-                before = np.concatenate([classes[-1:], classes[:-1]])
-                at = np.array([places.get(w, rest) for w in text])
-                score = transitions[before, classes].sum() - mass[classes].sum() + emission[at].sum()
+                at = number_of.of(text)
+                classes, known = own[at], np.minimum(at, rest)
                 # The row of the text itself has a word that no text can have, so it is joined with nothing.
-                rows.append((key, name, b"\n%d" % key, 0, 0.0, len(text), int((at < rest).sum()), float(base[at].sum()), float(score)))
-                others = Counter(text[k] for k in np.flatnonzero(at == rest))
-                rows += [(key, None, w, n, float(unseen[own[type_of[w]]]), 0, 0, 0.0, 0.0) for w, n in others.items()]
+                rows.append((key, name, b"\n%d" % key, classes.astype(np.uint8).tobytes(), None, int((at < rest).sum()), float(base[known].sum()), float(emission[known].sum())))
+                others = defaultdict(list)
+                for k in np.flatnonzero(at >= rest).tolist():
+                    others[text[k]].append(k)
+                rows += [(key, None, w, None, places, 0, 0.0, 0.0) for w, places in others.items()]
             return {c: [r[k] for r in rows] for k, c in enumerate(columns)}
 
         return work
 
-    columns = ("key", "id", "word", "times", "unseen", "n_tokens", "n_known", "base", "score")
+    def add_up():
+        def work(batch: pa.RecordBatch) -> dict[str, object]:
+            scores = []
+            for data, emission, rare in zip(*(batch.column(c).to_pylist() for c in ("data", "emission", "rare"))):
+                classes = np.frombuffer(data, np.uint8).copy()
+                for word in rare:
+                    if word["n"]:
+                        classes[word["places"]] = word["class"]
+                        emission += len(word["places"]) * np.log10(word["n"] - discount)
+                    else:
+                        emission += len(word["places"]) * unseen[classes[word["places"][0]]]
+                scores.append(emission + transitions[np.roll(classes, 1), classes].sum() - mass[classes].sum())
+            return {"score": scores, **{c: batch.column(c) for c in (id_col, "n_tokens", "n_known", "base_score")}}
+
+        return work
+
+    columns = ("key", "id", "word", "classes", "places", "n_known", "base", "emission")
     keyed = as_bytes(docs, id_col, text_col, F.monotonically_increasing_id().alias("key"))
     parts = map_batches(
-        keyed, make,
-        f"key bigint, id {id_type}, word binary, times int, unseen double, n_tokens bigint, n_known bigint, base double, score double",
+        keyed, look_up,
+        f"key bigint, id {id_type}, word binary, classes binary, places array<int>, n_known bigint, base double, emission double",
     )
-    n = F.coalesce("n", F.lit(0))
-    base = F.col("base") + F.col("times") * F.log10(n + ADDED)
-    score = F.col("score") + F.col("times") * F.when(n > 0, F.log10(n - F.lit(model.discount))).otherwise(F.col("unseen"))
+    n, times = F.coalesce("n", F.lit(0)), F.when(F.col("places").isNull(), 0).otherwise(F.size("places"))
     whole = np.log10(model.n_tokens + ADDED * (model.n_words + 1))
-    return (
+    texts = (
         parts.join(model.counts, "word", "left")
         .groupBy("key")
         .agg(
-            F.max("id").alias(id_col), F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(score).alias("score"), F.sum(base).alias("base_score"),
+            F.max("id").alias(id_col), F.max("classes").alias("data"), F.sum("emission").alias("emission"),
+            F.collect_list(F.when(F.col("places").isNotNull(), F.struct("places", n.alias("n"), "class"))).alias("rare"),
+            F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
+            F.sum(F.col("base") + times * F.log10(n + ADDED)).alias("base"),
         )
-        .withColumn("base_score", F.col("base_score") - F.col("n_tokens") * F.lit(float(whole)))
-        .drop("key")
+        .withColumn("n_tokens", F.octet_length("data").cast("bigint"))
+        .withColumn("base_score", F.col("base") - F.col("n_tokens") * F.lit(float(whole)))
     )
+    return map_batches(texts, add_up, f"{id_col} {id_type}, n_tokens bigint, n_known bigint, score double, base_score double")

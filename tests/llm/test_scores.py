@@ -119,12 +119,35 @@ def test_word_model_matches_plain_counts_and_probabilities_sum_to_one(documents)
         assert math.isclose(rows[k]["base_score"], base, rel_tol=1e-9)
         assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(found), sum(counts[w] > 0 for w in found))
     assert np.allclose((10.0 ** model.transitions).sum(1), 1)
-    type_of = language_model.TypeOf(model.types)
+    classes = {bytes(r["word"]): r["class"] for r in model.counts.collect()}
     mass = model.unseen / model.emitted
     for word, n in counts.items():
-        own = model.class_of[type_of[word]]
+        own = classes[word]
         mass[own] += (n - model.discount) / model.emitted[own]
     assert np.allclose(mass, 1)
+    endings = language_model.TypeOf({}, len(model.frequent))
+    for k, text in enumerate([*texts, "never seen words"]):
+        found = language_model.tokens((text or "").encode())
+        own = [classes.get(w, model.class_of[endings[w]]) for w in found]
+        score = sum(
+            model.transitions[a, b] + math.log10((counts[w] - model.discount if counts[w] else model.unseen[b]) / model.emitted[b])
+            for a, b, w in zip([own[-1], *own], own, found)
+        )
+        assert math.isclose(rows[k]["score"], score, rel_tol=1e-9)
+
+
+def test_rare_words_join_the_class_of_words_used_alike(documents, monkeypatch):
+    # Made-up sentences: names and verbs take turns, and no ending tells them apart.
+    draw = np.random.default_rng(4)
+    names, verbs = ([f"{kind}{k}xyz" for k in range(40)] for kind in "nv")
+    texts = [" ".join(w for _ in range(20) for w in (draw.choice(names), draw.choice(verbs))) for _ in range(60)]
+    monkeypatch.setattr(language_model, "LOOKED_UP", 40)
+    model = language_model.fit_class_model(documents(texts))
+    assert 0 < len(model.frequent) < 81
+    found = {bytes(r["word"])[:1]: set() for r in model.counts.collect()}
+    for r in model.counts.collect():
+        found[bytes(r["word"])[:1]].add(r["class"])
+    assert not found[b"n"] & found[b"v"]
 
 
 def test_exchange_finds_alternating_classes():
