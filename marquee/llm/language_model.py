@@ -227,16 +227,14 @@ def fit_class_model(texts: DataFrame, text_col: str = "text") -> ClassModel:
         class_of[placed["word"].to_numpy()] = placed["class"]
 
     # All others are placed given those. The rows without a word count how classes follow one another.
-    near = stored(
-        map_batches(data, lambda: _near_rare(numbers(), class_of, known), "word binary, near int, n bigint")
-        .groupBy("word", "near").agg(F.sum("n").alias("n")), "language-model",
-    )
-    follows = near.where("word is null").toPandas()
+    near = stored(map_batches(data, lambda: _near_rare(numbers(), class_of, known), "word binary, near int, n bigint"), "language-model")
+    follows = near.where("word is null").groupBy("near").agg(F.sum("n").alias("n")).toPandas()
     joint = np.zeros(CLASSES * CLASSES)
     joint[follows["near"].to_numpy(dtype=np.int64)] = follows["n"]
     joint = joint.reshape(CLASSES, CLASSES)
     looked_up = spark.createDataFrame(pa.table({"word": pa.array(frequent, pa.binary()), "class": pa.array(class_of[:known], pa.int32())}))
-    classes = place(near.where("word is not null"), joint, "word").unionByName(looked_up)
+    # None of these words is frequent, so dealing the rows by word once serves both groupings and has no hot key.
+    classes = place(near.where("word is not null").repartition("word"), joint, "word").unionByName(looked_up)
     counts = stored(counts.join(classes, "word"), "language-model")
 
     sizes_of = counts.groupBy("class").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).toPandas()
