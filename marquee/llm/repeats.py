@@ -85,11 +85,12 @@ def find_repeats(
     document, by id), ``start`` and ``other_start`` (in words, from 0) and
     ``n_words``. Words are compared exactly; white space between them is not. Ids
     are unique integers. Passages that only repeat within one document are no
-    repeats. Null and short texts have none.
+    repeats. Null and short texts have none. Rows without an id are left out, as no
+    row of the result could name them; give them one first to have them compared.
     """
     if min_words < 2 * STEP:
         raise ValueError(f"a repeat needs {2 * STEP} words or more")
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).where("_id is not null")
 
     def suffixes():
         hashes = WordHashes()

@@ -110,3 +110,9 @@ def test_each_document_meets_the_next(documents):
         assert (rows[k]["n_chars"], rows[k]["fingerprint"], rows[k]["edited_fingerprint"]) == (len(text), prints[k], edited)
         assert rows[k]["near_next"] == phrases.likeness(prints[k], prints[following])
     assert phrases.compare_with_edits(documents([])).count() == 0
+
+
+def test_repeats_among_rows_without_an_id(spark):
+    rows = [(None, prose(1, 80)), (3, prose(1, 80)), (None, prose(1, 80)), (5, prose(1, 80))]
+    found = repeats.find_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r["doc_id"], r["other_id"], r["n_words"]) for r in found] == [(5, 3, 80)]
