@@ -22,3 +22,12 @@ def test_requests_never_broadcast_the_title_index(spark, titles):
     found = catalog.title_matches(queries, titles)
     assert "SortMergeJoin [glen" in plan(found)
     assert {r["query"]: r["count"] for r in found.groupBy("query").count().collect()} == {"harbor": 60, "A.K.A.": 20, "été": 20}
+
+
+def test_as_many_queries_as_titles_are_searched_without_a_broadcast(spark, titles):
+    queries = titles.select(catalog.second_word("title").alias("query")).union(titles.select(F.col("title"))).distinct()
+    found = catalog.title_matches(queries, titles)
+    assert "SortMergeJoin [glen" in plan(found)
+    texts = [r["title"] for r in titles.collect()]
+    wanted = {(q["query"], k) for q in queries.collect() for k, t in enumerate(texts) if q["query"].lower() in t.lower()}
+    assert {(r["query"], r["movie_id"]) for r in found.collect()} == wanted
