@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog
+from marquee.operators import catalog, pairs
 
 
 def plan(df) -> str:
@@ -31,3 +32,17 @@ def test_as_many_queries_as_titles_are_searched_without_a_broadcast(spark, title
     texts = [r["title"] for r in titles.collect()]
     wanted = {(q["query"], k) for q in queries.collect() for k, t in enumerate(texts) if q["query"].lower() in t.lower()}
     assert {(r["query"], r["movie_id"]) for r in found.collect()} == wanted
+
+
+def test_pairs_meet_both_vectors_without_a_copy_each(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "VECTORS", 7)
+    draw = np.random.default_rng(3)
+    users, movies = ({k: draw.normal(size=4) for k in range(first, 40)} for first in (1, 2))
+    rows = [(int(u), int(m)) for u, m in draw.integers(0, 42, (900, 2))] + [(None, 5), (5, None), (3, 3), (3, 3)]
+    side = lambda name, v: spark.createDataFrame([(k, x.tolist()) for k, x in v.items()], f"{name}_id bigint, vector array<double>")
+    found = pairs.pair_values(spark.createDataFrame(rows, "user_id bigint, movie_id bigint"), side("user", users), side("movie", movies),
+                              lambda x, y: (x * y).sum(axis=1))
+    assert "FlatMapCoGroupsInArrow" in plan(found)
+    wanted = [(u, m, round(float(users[u] @ movies[m]), 9) if u in users and m in movies else None) for u, m in rows]
+    order = lambda r: tuple((x is None, x or 0) for x in r)
+    assert sorted([(r.user_id, r.movie_id, None if r.value is None else round(r.value, 9)) for r in found.collect()], key=order) == sorted(wanted, key=order)
