@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, pairs
+from marquee.operators import catalog, pairs, products
 
 
 def plan(df) -> str:
@@ -46,3 +46,13 @@ def test_pairs_meet_both_vectors_without_a_copy_each(spark, monkeypatch):
     wanted = [(u, m, round(float(users[u] @ movies[m]), 9) if u in users and m in movies else None) for u, m in rows]
     order = lambda r: tuple((x is None, x or 0) for x in r)
     assert sorted([(r.user_id, r.movie_id, None if r.value is None else round(r.value, 9)) for r in found.collect()], key=order) == sorted(wanted, key=order)
+
+
+def test_products_copy_few_rows_between_blocks():
+    users, movies = 5_500_000, 300_000
+    across, down = products.block_counts(users, movies, 52, 12)
+    assert users * down + movies * across < 10 * users
+    assert users / across <= 100_000 and movies / down <= 100_000
+    # Wide vectors stand in smaller blocks, so that memory stays the same.
+    across, down = products.block_counts(movies, movies, 400, 12)
+    assert max(movies / across, movies / down) * 400 <= products.BLOCK_NUMBERS
