@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog, pairs, products
+from marquee.plans import model
 
 
 def plan(df) -> str:
@@ -56,3 +57,10 @@ def test_products_copy_few_rows_between_blocks():
     # Wide vectors stand in smaller blocks, so that memory stays the same.
     across, down = products.block_counts(movies, movies, 400, 12)
     assert max(movies / across, movies / down) * 400 <= products.BLOCK_NUMBERS
+
+
+def test_served_predictions_meet_both_vectors_without_a_copy_each(spark, sf001):
+    found = model.predict_ratings(spark, sf001)
+    assert "FlatMapCoGroupsInArrow" in plan(found)
+    rows = found.toPandas()
+    assert len(rows) and rows["prediction"].between(0.5, 5).all() and (rows.loc[~rows["in_vocabulary"], "prediction"] == 3.5).all()
