@@ -26,6 +26,11 @@ def test_requests_never_broadcast_the_title_index(spark, titles):
     assert {r["query"]: r["count"] for r in found.groupBy("query").count().collect()} == {"harbor": 60, "A.K.A.": 20, "été": 20}
 
 
+def test_requests_never_broadcast_the_titles(spark, titles):
+    found = plan(catalog.title_matches(spark.createDataFrame([("harbor",)], "query string"), titles))
+    assert "SortMergeJoin [movie_id" in found
+
+
 def test_as_many_queries_as_titles_are_searched_without_a_broadcast(spark, titles):
     queries = titles.select(catalog.second_word("title").alias("query")).union(titles.select(F.col("title"))).distinct()
     found = catalog.title_matches(queries, titles)
