@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, pairs, products
+from marquee.operators import catalog, factors, pairs, products
 from marquee.plans import model
+from marquee.session import run_dir
+from marquee.sources.store import write_snapshot
 
 
 def plan(df) -> str:
@@ -69,3 +71,22 @@ def test_served_predictions_meet_both_vectors_without_a_copy_each(spark, sf001):
     assert "FlatMapCoGroupsInArrow" in plan(found)
     rows = found.toPandas()
     assert len(rows) and rows["prediction"].between(0.5, 5).all() and (rows.loc[~rows["in_vocabulary"], "prediction"] == 3.5).all()
+
+
+def test_fitting_sends_solved_vectors_on_without_a_join(spark):
+    draw, rank, blocks = np.random.default_rng(5), 2, 8
+    rows = [(int(u), int(m), float(x), 1.0, bool(h)) for u, m, x, h in zip(
+        draw.integers(0, 30, 300), draw.integers(0, 20, 300), draw.normal(size=300), draw.random(300) < 0.2)]
+    examples = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, label double, weight double, held boolean").dropDuplicates(
+        ["user_id", "movie_id"]).cache()
+    features = spark.createDataFrame([(k, draw.normal(size=3).tolist()) for k in range(25)], "movie_id bigint, features array<double>")
+    tag_map = factors.TagMap(3, 1, draw.normal(size=(factors.HIDDEN + 1, rank + 1)))
+    units = tag_map.units(features)
+    vectors = lambda df: {r.movie_id: np.round(r.vector, 9).tolist() for r in df.collect()}
+    assert vectors(tag_map.mapped(units)) == vectors(tag_map.vectors(features))
+    users = factors.solve_side(examples, "user_id", "movie_id", tag_map.mapped(units), rank, blocks)
+    users = write_snapshot(users, run_dir(spark, "test_scale"), "users")
+    movies = factors.solve_side(examples, "movie_id", "user_id", users, rank, blocks, tag_map.mapped(units))
+    assert "Join" not in plan(movies)
+    looked_up = factors.solve_side(examples, "movie_id", "user_id", users.drop("needed"), rank, blocks, tag_map.mapped(units))
+    assert vectors(movies) == vectors(looked_up) and len(vectors(movies)) == 20
