@@ -299,33 +299,47 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
         number_of = TypeOf({w: k for k, w in enumerate(names)}, rest)
 
         def work(batch: pa.RecordBatch) -> dict[str, object]:
-            rows = []
+            rows = {c: [] for c in columns}
             for key, name, data in zip(*(batch.column(c).to_pylist() for c in ("key", "id", "data"))):
                 text = tokens(data)
                 at = number_of.of(text)
-                classes, known = own[at], np.minimum(at, rest)
-                # The row of the text itself has a word that no text can have, so it is joined with nothing.
-                rows.append((key, name, b"\n%d" % key, classes.astype(np.uint8).tobytes(), None, int((at < rest).sum()), float(base[known].sum()), float(emission[known].sum())))
-                others = defaultdict(list)
+                known, others = np.minimum(at, rest), defaultdict(list)
                 for k in np.flatnonzero(at >= rest).tolist():
                     others[text[k]].append(k)
-                rows += [(key, None, w, None, places, 0, 0.0, 0.0) for w, places in others.items()]
-            return {c: [r[k] for r in rows] for k, c in enumerate(columns)}
+                # The row of the text itself has a word that no text can have, so it is joined with nothing.
+                rows["key"] += [key] * (len(others) + 1)
+                rows["word"] += [b"\n%d" % key, *others]
+                rows["places"] += [None, *others.values()]
+                for c, value, none in (
+                    ("id", name, None), ("classes", own[at].astype(np.uint8).tobytes(), None), ("n_known", int((at < rest).sum()), 0),
+                    ("base", float(base[known].sum()), 0.0), ("emission", float(emission[known].sum()), 0.0),
+                ):
+                    rows[c] += [value, *[none] * len(others)]
+            return rows
 
         return work
 
     def add_up():
         def work(batch: pa.RecordBatch) -> dict[str, object]:
-            scores = []
-            for data, emission, rare in zip(*(batch.column(c).to_pylist() for c in ("data", "emission", "rare"))):
-                classes = np.frombuffer(data, np.uint8).copy()
-                for word in rare:
-                    if word["n"]:
-                        classes[word["places"]] = word["class"]
-                        emission += len(word["places"]) * np.log10(word["n"] - discount)
-                    else:
-                        emission += len(word["places"]) * unseen[classes[word["places"][0]]]
-                scores.append(emission + transitions[np.roll(classes, 1), classes].sum() - mass[classes].sum())
+            # All texts of the batch are one sequence of classes; each has its end at least.
+            data = batch.column("data").to_pylist()
+            classes = np.frombuffer(b"".join(data), np.uint8).copy()
+            lengths = np.array([len(x) for x in data])
+            starts = np.cumsum(lengths) - lengths
+            words = batch.column("rare").flatten()
+            places = words.field("places")
+            word = np.repeat(np.arange(len(words)), places.value_lengths().to_numpy())
+            text = np.repeat(np.arange(len(data)), batch.column("rare").value_lengths().to_numpy())[word]
+            at = places.flatten().to_numpy() + starts[text]
+            n = words.field("n").to_numpy()[word]
+            seen = n > 0
+            classes[at[seen]] = words.field("class").fill_null(0).to_numpy()[word[seen]]
+            emitted = unseen[classes[at]]
+            emitted[seen] = np.log10(n[seen] - discount)
+            before = np.roll(classes, 1)
+            before[starts] = classes[starts + lengths - 1]
+            scores = np.add.reduceat(transitions[before, classes] - mass[classes], starts)
+            scores += batch.column("emission").to_numpy() + np.bincount(text, emitted, minlength=len(data))
             return {"score": scores, **{c: batch.column(c) for c in (id_col, "n_tokens", "n_known", "base_score")}}
 
         return work
