@@ -66,6 +66,15 @@ def test_products_copy_few_rows_between_blocks():
     assert max(movies / across, movies / down) * 400 <= products.BLOCK_NUMBERS
 
 
+def test_partners_leave_out_rows_named_and_the_row_itself(spark):
+    left = spark.createDataFrame([(1, [1.0], [4, 9]), (2, [1.0], []), (3, [-1.0], [1])], "id bigint, vector array<double>, without array<bigint>")
+    right = spark.createDataFrame([(k, [float(k)]) for k in (1, 2, 3, 4)], "id bigint, vector array<double>")
+    found = products.best_products(left, right, 2, same=True)
+    assert "FlatMapCoGroupsInArrow" in plan(found)
+    assert sorted((r["id"], r["rank"], r["partner"], r["value"]) for r in found.collect()) == [
+        (1, 1, 3, 3.0), (1, 2, 2, 2.0), (2, 1, 4, 4.0), (2, 2, 3, 3.0), (3, 1, 2, -2.0), (3, 2, 4, -4.0)]
+
+
 def test_served_predictions_meet_both_vectors_without_a_copy_each(spark, sf001):
     found = model.predict_ratings(spark, sf001)
     assert "FlatMapCoGroupsInArrow" in plan(found)
