@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog, factors, pairs, products
+from marquee.operators import model as M
 from marquee.plans import model
 from marquee.session import run_dir
 from marquee.sources.store import write_snapshot
@@ -66,6 +67,25 @@ def test_products_copy_few_rows_between_blocks():
     assert max(movies / across, movies / down) * 400 <= products.BLOCK_NUMBERS
 
 
+def test_products_are_not_cut_finer_than_cores_need():
+    across, down = products.block_counts(960_000, 300_000, 52, 12)
+    assert across * down >= 36 and across <= 12
+
+
+def test_users_without_a_vector_are_scored_once(spark, sf001, monkeypatch):
+    bundle, _, _ = model.trained_bundle(spark, sf001)
+    some = bundle.users.orderBy("user_id").limit(5).cache()
+    bundle.users, scored = some, []
+    monkeypatch.setattr(M, "best_products", lambda left, *more: (scored.append(left.count()), products.best_products(left, *more))[1])
+    rows = M.top_n_for_users(bundle.user_codes.select("user_id"), bundle, 3).toPandas()
+    assert scored == [6]
+    assert len(rows) == 3 * bundle.user_codes.count() and not rows.duplicated(["user_id", "rank"]).any()
+    others = rows[~rows["user_id"].isin([r["user_id"] for r in some.collect()])]
+    bias = {r["movie_id"]: min(max(r["vector"][0] * bundle.std + bundle.mean, 1.0), 5.0) for r in bundle.movies.collect()}
+    wanted = sorted(bias, key=lambda k: (-bias[k], k))[:3]
+    assert (others.sort_values(["user_id", "rank"])["movie_id"].to_numpy().reshape(-1, 3) == wanted).all()
+
+
 def test_partners_leave_out_rows_named_and_the_row_itself(spark):
     left = spark.createDataFrame([(1, [1.0], [4, 9]), (2, [1.0], []), (3, [-1.0], [1])], "id bigint, vector array<double>, without array<bigint>")
     right = spark.createDataFrame([(k, [float(k)]) for k in (1, 2, 3, 4)], "id bigint, vector array<double>")
