@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog, factors, pairs, products
 from marquee.operators import model as M
-from marquee.plans import model
+from marquee.plans import graph, model
 from marquee.session import run_dir
 from marquee.sources.store import write_snapshot
 
@@ -95,6 +95,10 @@ def test_partners_leave_out_rows_named_and_the_row_itself(spark):
         (1, 1, 3, 3.0), (1, 2, 2, 2.0), (2, 1, 4, 4.0), (2, 2, 3, 3.0), (3, 1, 2, -2.0), (3, 2, 4, -4.0)]
 
 
+def test_probes_are_sent_to_the_ratings(spark, sf001):
+    assert "BroadcastHashJoin [movie_id" in plan(graph.probe_movie_counts(spark, sf001)).split("count(distinct")[-1]
+
+
 def test_served_predictions_meet_both_vectors_without_a_copy_each(spark, sf001):
     found = model.predict_ratings(spark, sf001)
     assert "FlatMapCoGroupsInArrow" in plan(found)
