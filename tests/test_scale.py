@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, factors, pairs, products
+from marquee.operators import catalog, factors, pairs, products, recommend
 from marquee.operators import model as M
 from marquee.plans import graph, model
 from marquee.session import run_dir
@@ -57,6 +57,29 @@ def test_pairs_meet_both_vectors_without_a_copy_each(spark, monkeypatch):
     assert sorted([(r.user_id, r.movie_id, None if r.value is None else round(r.value, 9)) for r in found.collect()], key=order) == sorted(wanted, key=order)
 
 
+def test_lists_of_movies_travel_as_one_row_a_user(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "VECTORS", 7)
+    draw = np.random.default_rng(3)
+    users = {k: draw.normal(size=4) for k in range(1, 40)}
+    movies = {k: draw.normal(size=4) if k % 5 else None for k in range(30)}  # every fifth has no vector
+    lists = {u: draw.permutation(30)[: u % 9].tolist() for u in users}
+    found = pairs.list_values(
+        spark.createDataFrame(list(lists.items()), "user_id bigint, numbers array<bigint>"),
+        spark.createDataFrame([(k, x.tolist()) for k, x in users.items()], "user_id bigint, vector array<double>"),
+        spark.createDataFrame([(k, 100 - k, None if x is None else x.tolist()) for k, x in movies.items()], "number bigint, movie_id bigint, vector array<double>"),
+        lambda x, y: (x * y).sum(axis=1))
+    wanted = {(u, 100 - m): None if movies[m] is None else round(float(users[u] @ movies[m]), 9) for u, own in lists.items() for m in own}
+    rows = found.collect()
+    assert len(rows) == len(wanted) and {(r.user_id, r.movie_id): None if r.value is None else round(r.value, 9) for r in rows} == wanted
+
+
+def test_only_the_best_rows_of_a_user_are_shuffled(spark):
+    scored = spark.range(1000).select((F.col("id") % 3).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("prediction"))
+    found = recommend.jitter_rerank(scored, 3)
+    before, after = plan(found).split("Exchange")
+    assert "WindowGroupLimit" in after and found.count() == 9
+
+
 def test_products_copy_few_rows_between_blocks():
     users, movies = 5_500_000, 300_000
     across, down = products.block_counts(users, movies, 52, 12)
