@@ -146,3 +146,26 @@ def test_fitting_sends_solved_vectors_on_without_a_join(spark):
     assert "Join" not in plan(movies)
     looked_up = factors.solve_side(examples, "movie_id", "user_id", users.drop("needed"), rank, blocks, tag_map.mapped(units))
     assert vectors(movies) == vectors(looked_up) and len(vectors(movies)) == 20
+
+
+def test_near_users_are_solved_where_their_movies_are(spark):
+    draw, rank, blocks = np.random.default_rng(6), 2, 3
+    rows = {(int(u), int(m)): (float(x), float(w), bool(h)) for u, m, x, w, h in zip(
+        draw.integers(0, 200, 300), draw.integers(0, 30, 300), draw.normal(size=300), draw.choice([0.3, 1.0], 300), draw.random(300) < 0.2)}
+    examples = spark.createDataFrame([(*k, *v) for k, v in rows.items()], "user_id bigint, movie_id bigint, label double, weight double, held boolean")
+    at = factors.block_of("movie_id", blocks)
+    near = examples.groupBy("user_id").agg((F.min(at) == F.max(at)).alias("near"))
+    examples = write_snapshot(examples.join(near, "user_id"), run_dir(spark, "test_scale"), "examples")
+    far = examples.where("not near")
+    assert 0 < far.count() < len(rows)
+    before = spark.createDataFrame([(k, draw.normal(size=rank + 1).tolist()) for k in range(30)], "movie_id bigint, vector array<double>")
+    vectors = lambda df, key: {r[key]: np.round(r["vector"], 9).tolist() for r in df.collect()}
+    everyone = write_snapshot(factors.solve_side(examples, "user_id", "movie_id", before, rank, blocks), run_dir(spark, "test_scale"), "users")
+    some = factors.solve_side(far, "user_id", "movie_id", before, rank, blocks)
+    wanted = write_snapshot(factors.solve_side(examples, "movie_id", "user_id", everyone, rank, blocks), run_dir(spark, "test_scale"), "wanted")
+    found = write_snapshot(factors.solve_side(examples, "movie_id", "user_id", some, rank, blocks, before=before), run_dir(spark, "test_scale"), "found")
+    assert vectors(found, "movie_id") == vectors(wanted, "movie_id")
+    # The errors of near users come with the movies, and their vectors are sent to no block.
+    after = factors.solve_side(examples.where("near"), "user_id", "movie_id", wanted.drop("needed"), rank, blocks).toPandas()[factors.SUMS].sum()
+    sums = np.sum([r["near"] for r in found.where("near is not null").collect()], axis=0)
+    assert np.allclose(sums, after) and some.count() == far.select("user_id").distinct().count() < everyone.count()
