@@ -169,3 +169,10 @@ def test_near_users_are_solved_where_their_movies_are(spark):
     after = factors.solve_side(examples.where("near"), "user_id", "movie_id", wanted.drop("needed"), rank, blocks).toPandas()[factors.SUMS].sum()
     sums = np.sum([r["near"] for r in found.where("near is not null").collect()], axis=0)
     assert np.allclose(sums, after) and some.count() == far.select("user_id").distinct().count() < everyone.count()
+
+
+def test_blocks_without_rows_solve_nothing(spark):
+    one = spark.createDataFrame([(1, 1, 0.5, 1.0, False, True)], "user_id bigint, movie_id bigint, label double, weight double, held boolean, near boolean")
+    movies = spark.createDataFrame([(k, [0.1, 0.2]) for k in range(20)], "movie_id bigint, vector array<double>")
+    users = spark.createDataFrame([], "user_id bigint, vector array<double>")
+    assert [r["movie_id"] for r in factors.solve_side(one, "movie_id", "user_id", users, 1, 5, movies, movies).collect()] == [1]
